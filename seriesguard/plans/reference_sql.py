@@ -1,0 +1,101 @@
+"""DuckDB statements that state what the batch queries return, used by the
+tests as an independent second implementation. They read the tables as views
+named ``readings``, ``responses`` and ``stations``; instants are returned as
+UTC timestamps without zone.
+"""
+
+from __future__ import annotations
+
+# Clean series: parsed instants, complete rows, first delivery per instant,
+# position in time order.
+CLEAN_CTE = r"""
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(timestamp,
+           '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+      THEN (try_cast(CASE WHEN regexp_matches(timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN timestamp
+                          ELSE timestamp || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
+    END AS ts
+  FROM readings
+),
+complete AS (
+  SELECT * FROM parsed
+  WHERE ts IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)
+),
+firsts AS (
+  SELECT * FROM complete
+  QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY batch_id, line_no) = 1
+),
+clean AS (
+  SELECT station_id, ts,
+         row_number() OVER (PARTITION BY station_id ORDER BY ts) - 1 AS pos,
+         temperature, humidity, pressure, wind_speed, wind_direction, rain_mm, cloud_cover
+  FROM firsts
+)"""
+
+# Scored series over a CTE named ``series`` (station_id, ts, temperature and
+# the range-checked measurements).
+SCORED_CTE = r"""
+nn AS (
+  SELECT *,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS h_,
+    CASE WHEN isnan(pressure) THEN NULL ELSE pressure END AS p_,
+    CASE WHEN isnan(wind_speed) THEN NULL ELSE wind_speed END AS w_
+  FROM series
+),
+rolled AS (
+  SELECT *,
+    temperature - lag(temperature) OVER (PARTITION BY station_id ORDER BY ts) AS rate,
+    count(temperature) OVER w18 AS n18,
+    avg(temperature) OVER w18 AS m18,
+    stddev_samp(temperature) OVER w18 AS s18
+  FROM nn
+  WINDOW w18 AS (PARTITION BY station_id ORDER BY ts ROWS BETWEEN 17 PRECEDING AND CURRENT ROW)
+),
+st AS (
+  SELECT station_id, avg(temperature) AS mean, stddev_samp(temperature) AS std,
+    quantile_cont(temperature, 0.25) AS q1, quantile_cont(temperature, 0.75) AS q3,
+    round_even(quantile_cont(abs(rate), 0.99) * 100, 0) / 100 AS threshold
+  FROM rolled GROUP BY station_id
+),
+scored AS (
+  SELECT r.station_id, r.ts, r.pos, r.temperature,
+    coalesce(r.temperature BETWEEN -50 AND 60 AND r.h_ BETWEEN 0 AND 100
+             AND r.p_ BETWEEN 870 AND 1085 AND r.w_ >= 0, false) AS valid,
+    r.rate,
+    CASE WHEN st.std >= 1e-9 THEN (r.temperature - st.mean) / st.std END AS global_z,
+    CASE WHEN r.n18 >= 9 THEN r.m18 END AS roll_mean,
+    CASE WHEN r.n18 >= 9 THEN r.s18 END AS roll_std,
+    CASE WHEN r.n18 >= 9 AND r.s18 >= 1e-9 THEN (r.temperature - r.m18) / r.s18 END AS roll_z,
+    st.q1 - 1.5 * (st.q3 - st.q1) AS lower, st.q3 + 1.5 * (st.q3 - st.q1) AS upper,
+    st.threshold, st.mean, st.std
+  FROM rolled r JOIN st USING (station_id)
+),
+flagged AS (
+  SELECT *,
+    coalesce(abs(global_z) > 3, false) AS globalz_anom,
+    coalesce(abs(roll_z) > 3, false) AS rollz_anom,
+    coalesce(temperature < lower OR temperature > upper, false) AS iqr_anom,
+    coalesce(abs(rate) > threshold, false) AS jump_anom
+  FROM scored
+),
+votes AS (
+  SELECT *, globalz_anom::INT + rollz_anom::INT + iqr_anom::INT + jump_anom::INT AS rule_votes
+  FROM flagged
+)"""
+
+
+def with_clean(body: str) -> str:
+    return "WITH " + CLEAN_CTE + "\n" + body
+
+
+def with_scored(body: str) -> str:
+    return "WITH " + CLEAN_CTE + ",\nseries AS (SELECT * FROM clean),\n" + SCORED_CTE + "\n" + body
+
+
+CLEAN_READINGS_SQL = with_clean("SELECT * FROM clean")
+
+SCORED_READINGS_SQL = with_scored(
+    """SELECT station_id, ts, pos, temperature, valid, rate, global_z, roll_mean, roll_std, roll_z,
+       globalz_anom, rollz_anom, iqr_anom, jump_anom, rule_votes FROM votes"""
+)
