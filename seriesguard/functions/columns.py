@@ -11,7 +11,6 @@ from seriesguard.spec import MICROS_PER_DAY, MICROS_PER_HOUR
 # Accepted instant text: date, 'T' or one space, time with an optional
 # fraction of up to six digits, then an optional 'Z' or +HH:mm / -HH:mm.
 INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def _col(c) -> Column:
@@ -25,7 +24,8 @@ def parse_instant(text) -> Column:
     Impossible dates such as 30 February give NULL through ``try_cast``.
     """
     t = _col(text)
-    explicit = F.when(t.rlike(ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = (F.substring(t, -1, 1) == F.lit("Z")) | F.substring(t, -6, 1).isin("+", "-")
+    explicit = F.when(zoned, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(INSTANT_PATTERN), explicit.try_cast("timestamp"))
 
 

@@ -14,7 +14,7 @@ from seriesguard.operators import cleaning, collect, detectors, forest, stats
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
 from seriesguard.plans import collection, detection
 from seriesguard.plans.scoring import rule_report, score_series
-from seriesguard.session import new_location
+from seriesguard.session import new_location, spread_small_input
 from seriesguard.sources import endpoint, files
 from seriesguard.spec import DEFAULTS, KEY, MEASUREMENTS, POS, TS, VALUE
 
@@ -24,7 +24,7 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "readings")
+    return spread_small_input(table(spark, tables, "readings"))
 
 
 def responses(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +32,10 @@ def responses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clean_series(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.clean_readings(readings(spark, tables))
+    """The clean series, written once to the shared folder: every job below
+    reads it several times (windows, statistics, joins back)."""
+    keep = detection.materialize
+    return keep(cleaning.clean_readings(readings(spark, tables), keep=lambda df: keep(df, "first")), "clean")
 
 
 # Cleaning -----------------------------------------------------------------

@@ -65,9 +65,17 @@ def clean(
     return number_series(first, keys, ts)
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Each station's clean series: station_id, ts, pos and the measurements."""
-    return clean(readings).select(*CLEAN_COLUMNS)
+def clean_readings(readings: DataFrame, keep=None) -> DataFrame:
+    """Each station's clean series: station_id, ts, pos and the measurements.
+
+    ``keep``, when given, stores the de-duplicated rows (for example
+    ``plans.detection.materialize``) before numbering, which reads them twice.
+    """
+    parsed = parse_timestamps(readings)
+    first = dedupe_first(drop_incomplete(parsed)).select(KEY, TS, *MEASUREMENTS)
+    if keep is not None:
+        first = keep(first)
+    return number_series(first).select(*CLEAN_COLUMNS)
 
 
 def valid_column(value_bounds: dict | None = None):

@@ -81,43 +81,61 @@ def _path_of(m: int) -> float:
     return 2.0 * (math.log(m - 1.0) + EULER_GAMMA) - 2.0 * (m - 1.0) / m
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
-    """Grow one isolation tree on the rows of ``x`` (n x d).
-
-    A node splits on a feature drawn uniformly among those not constant in
-    it, at a cut drawn uniformly between the feature's minimum and maximum;
-    rows at or below the cut go left. A node becomes a leaf at the depth
-    limit, with one row, or when all its rows are identical.
+def grow_forest(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict:
+    """Grow one isolation tree per slice ``x[t]`` (trees x rows x features),
+    all trees at once, one depth level per step.
+
+    Nodes use heap numbering (children of i are 2i+1 and 2i+2). A node splits
+    on a feature drawn uniformly among those not constant in it, at a cut
+    drawn uniformly between the feature's minimum and maximum; rows at or
+    below the cut go left. A node becomes a leaf at the depth limit, with one
+    row, or when all its rows are identical. Returns per-tree node arrays.
     """
-    feature, threshold, left, right, leaf_h = [-1], [0.0], [-1], [-1], [0.0]
-    stack = [(0, np.arange(len(x)), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        n = len(idx)
-        if depth < max_depth and n > 1:
-            sub = x[idx]
-            lo, hi = sub.min(axis=0), sub.max(axis=0)
-            candidates = np.flatnonzero(hi > lo)
-            if candidates.size:
-                f = int(candidates[rng.integers(candidates.size)])
-                cut = float(rng.uniform(lo[f], hi[f]))
-                if cut >= hi[f]:
-                    cut = float(lo[f])
-                goes_left = sub[:, f] <= cut
-                ids = []
-                for _ in range(2):
-                    ids.append(len(feature))
-                    feature.append(-1)
-                    threshold.append(0.0)
-                    left.append(-1)
-                    right.append(-1)
-                    leaf_h.append(0.0)
-                feature[node], threshold[node], left[node], right[node] = f, cut, ids[0], ids[1]
-                leaf_h[node] = float("nan")
-                stack.append((ids[1], idx[~goes_left], depth + 1))
-                stack.append((ids[0], idx[goes_left], depth + 1))
-                continue
-        leaf_h[node] = depth + _path_of(n)
+    n_trees, n_rows, n_feat = x.shape
+    n_nodes = 2 ** (max_depth + 1) - 1
+    feature = np.full((n_trees, n_nodes), -1, dtype=np.int32)
+    threshold = np.zeros((n_trees, n_nodes))
+    leaf_h = np.full((n_trees, n_nodes), np.nan)
+    tree_of = np.repeat(np.arange(n_trees), n_rows)
+    rows = x.reshape(n_trees * n_rows, n_feat)
+    node = np.zeros(n_trees * n_rows, dtype=np.int64)
+    live = np.ones(n_trees * n_rows, dtype=bool)
+    for depth in range(max_depth + 1):
+        if not live.any():
+            break
+        key = tree_of[live] * n_nodes + node[live]
+        keys, inverse, counts = np.unique(key, return_inverse=True, return_counts=True)
+        vals = rows[live]
+        lo = np.full((len(keys), n_feat), np.inf)
+        hi = np.full((len(keys), n_feat), -np.inf)
+        np.minimum.at(lo, inverse, vals)
+        np.maximum.at(hi, inverse, vals)
+        varies = hi > lo
+        n_varies = varies.sum(axis=1)
+        split = (counts > 1) & (n_varies > 0) & (depth < max_depth)
+        t_k, n_k = keys // n_nodes, keys % n_nodes
+        leaf = ~split
+        leaf_h[t_k[leaf], n_k[leaf]] = depth + average_path(counts[leaf])
+        pick_u = rng.random(len(keys))
+        cut_u = rng.random(len(keys))
+        rank = np.minimum((pick_u * np.maximum(n_varies, 1)).astype(np.int64), np.maximum(n_varies - 1, 0))
+        order = np.cumsum(varies, axis=1) - 1
+        f = np.argmax(varies & (order == rank[:, None]), axis=1)
+        lo_f, hi_f = lo[np.arange(len(keys)), f], hi[np.arange(len(keys)), f]
+        cut = lo_f + cut_u * (hi_f - lo_f)
+        cut = np.where(cut >= hi_f, lo_f, cut)
+        feature[t_k[split], n_k[split]] = f[split]
+        threshold[t_k[split], n_k[split]] = cut[split]
+        live_idx = np.flatnonzero(live)
+        moves = split[inverse]
+        goes_left = vals[np.arange(len(vals)), f[inverse]] <= cut[inverse]
+        child = np.where(goes_left, 2 * node[live] + 1, 2 * node[live] + 2)
+        node[live_idx[moves]] = child[moves]
+        live[live_idx[~moves]] = False
+    idx = np.arange(n_nodes)
+    inner = feature >= 0
+    left = np.where(inner, 2 * idx + 1, -1).astype(np.int32)
+    right = np.where(inner, 2 * idx + 2, -1).astype(np.int32)
     return {"feature": feature, "threshold": threshold, "left": left, "right": right, "leaf_h": leaf_h}
 
 
@@ -128,14 +146,23 @@ def depth_limit(psi: int) -> int:
 def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     key = pdf[KEY].iloc[0]
     psi = int(pdf["_psi"].iloc[0])
-    limit = depth_limit(psi)
-    out = []
-    for tree, rows in pdf.groupby("_tree", sort=True):
-        rows = rows.sort_values("_rank")
-        rng = np.random.default_rng(int(rows["_tree_seed"].iloc[0]))
-        x = rows[list(FEATURES)].to_numpy(dtype=float)
-        out.append({KEY: key, "tree": int(tree), "psi": psi, **grow_tree(x, rng, limit)})
-    return pd.DataFrame(out, columns=[f.name for f in FOREST_SCHEMA.fields])
+    pdf = pdf.sort_values(["_tree", "_rank"])
+    trees = pdf["_tree"].drop_duplicates().to_numpy()
+    x = pdf[list(FEATURES)].to_numpy(dtype=float).reshape(len(trees), psi, len(FEATURES))
+    rng = np.random.default_rng(int(pdf["_tree_seed"].iloc[0]))
+    grown = grow_forest(x, rng, depth_limit(psi))
+    return pd.DataFrame(
+        {
+            KEY: key,
+            "tree": trees.astype("int32"),
+            "psi": psi,
+            "feature": list(grown["feature"]),
+            "threshold": list(grown["threshold"]),
+            "left": list(grown["left"]),
+            "right": list(grown["right"]),
+            "leaf_h": list(grown["leaf_h"]),
+        }
+    )
 
 
 SPREAD = "_spread"

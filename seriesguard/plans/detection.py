@@ -27,7 +27,7 @@ TIER_NONE, TIER_CANDIDATE, TIER_ANOMALY = "none", "candidate", "anomaly"
 REPORT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as parquet under the shared folder and read it back."""
     spark = df.sparkSession
     location = new_location(spark, name)

@@ -8,11 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesguard.operators.collect import appended_rows
-from seriesguard.spec import MICROS_PER_DAY, READINGS_SCHEMA, TS
+from seriesguard.spec import KEY, MEASUREMENTS, MICROS_PER_DAY, READINGS_SCHEMA, TS
 
 DATE = "date"
+# Stored history: one row per (station, instant), partitioned by UTC date.
+HISTORY_SCHEMA = T.StructType(
+    [T.StructField(KEY, T.StringType()), T.StructField(TS, T.TimestampType())]
+    + [T.StructField(m, T.DoubleType()) for m in MEASUREMENTS]
+)
 
 # CSV text must round-trip exactly: keep blanks and spaces in text columns.
 CSV_WRITE_OPTIONS = {
@@ -38,8 +44,10 @@ def write_history(df: DataFrame, location: str, mode: str = "overwrite") -> None
     df.withColumn(DATE, reading_date()).write.mode(mode).partitionBy(DATE).parquet(location)
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location).drop(DATE)
+def read_history(spark: SparkSession, location: str, schema: T.StructType = HISTORY_SCHEMA) -> DataFrame:
+    """The stored history under its declared schema (empty when nothing is stored)."""
+    full = T.StructType(list(schema.fields) + [T.StructField(DATE, T.DateType())])
+    return spark.read.schema(full).parquet(location).drop(DATE)
 
 
 def append_history(spark: SparkSession, location: str, new: DataFrame) -> int:
