@@ -28,7 +28,7 @@ def readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def responses(spark: SparkSession, tables: str) -> DataFrame:
-    return table(spark, tables, "responses")
+    return spread_small_input(table(spark, tables, "responses"))
 
 
 def clean_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,11 +154,11 @@ def hour_of_day_zscore(spark: SparkSession, tables: str) -> DataFrame:
 def score_readings(spark: SparkSession, tables: str) -> DataFrame:
     from seriesguard.plans.scoring import score_readings as scored
 
-    return scored(clean_series(spark, tables))
+    return scored(clean_series(spark, tables), keep=detection.materialize)
 
 
 def rule_anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
-    return rule_report(score_series(clean_series(spark, tables)))
+    return rule_report(score_series(clean_series(spark, tables), keep=detection.materialize))
 
 
 # Isolation forest -------------------------------------------------------------
@@ -236,7 +236,7 @@ def vote_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def jump_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    return detection.jump_timeline(score_series(clean_series(spark, tables), keep_stats=True))
+    return detection.jump_timeline(score_series(clean_series(spark, tables), keep_stats=True, keep=detection.materialize))
 
 
 def value_histogram(spark: SparkSession, tables: str) -> DataFrame:
@@ -251,7 +251,7 @@ def raw_vs_hourly(spark: SparkSession, tables: str) -> DataFrame:
 
 def station_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     clean = clean_series(spark, tables)
-    scored = score_series(clean, keep_stats=True)
+    scored = score_series(clean, keep_stats=True, keep=detection.materialize)
     return detection.station_scorecard(scored, detection.hourly_scored(clean))
 
 
@@ -338,6 +338,6 @@ def history_rule_report(spark: SparkSession, tables: str) -> DataFrame:
     """Collect the pulls into the stored history, then report the four rule
     detectors over the merged history, renumbered in time order."""
     history = collect_history(spark, tables)
-    merged = cleaning.number_series(history)
-    return rule_report(score_series(merged))
+    merged = detection.materialize(cleaning.number_series(history), "merged")
+    return rule_report(score_series(merged, keep=detection.materialize))
 

@@ -201,13 +201,22 @@ def forest_pool(features: DataFrame, keys=KEY, ts: str = TS, n_trees: int = N_TR
     )
     m = F.max("_rank").over(Window.partitionBy(keys)) + 1
     sized = pooled.withColumn("_m", m).withColumn("_psi", F.least(F.col("_m"), F.lit(max_samples)))
-    trees = F.filter(
-        F.sequence(F.lit(0), F.lit(n_trees - 1)),
-        lambda t: F.pmod(F.col("_rank") - t * F.col("_psi"), F.col("_m")) < F.col("_psi"),
-    )
-    return sized.select("*", F.explode(trees).alias("_tree")).withColumn(
-        "_tree_seed",
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest-tree"), F.col(keys), F.col("_tree")), 1),
+    # Lay the trees' slots 0 .. n_trees*psi - 1 over the pool cyclically: slot
+    # p holds pool rank p mod m and belongs to tree p div psi. Rank r fills
+    # the slots r, r + m, r + 2m, ... below n_trees*psi.
+    slots = F.lit(n_trees) * F.col("_psi")
+    copies = F.floor((slots - 1 - F.col("_rank")) / F.col("_m")) + 1
+    copy = F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1))
+    tree = F.floor((F.col("_rank") + F.col("_copy") * F.col("_m")) / F.col("_psi")).cast("int")
+    return (
+        sized.where(F.col("_rank") < slots)
+        .select("*", copy.alias("_copy"))
+        .withColumn("_tree", tree)
+        .withColumn(
+            "_tree_seed",
+            F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest-tree"), F.col(keys), F.col("_tree")), 1),
+        )
+        .drop("_copy")
     )
 
 
@@ -244,20 +253,61 @@ def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
     return leaf_h[node]
 
 
+def full_depth(trees: list[dict], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stack heap-numbered trees into arrays a row walks exactly ``depth``
+    levels down: a leaf above the last level sends every row left (cut
+    +inf) and its path length sits at its leftmost descendant on the last
+    level."""
+    n_nodes = 2 ** (depth + 1) - 1
+    feat = np.zeros((len(trees), n_nodes), dtype=np.int64)
+    cut = np.full((len(trees), n_nodes), np.inf)
+    value = np.zeros((len(trees), n_nodes))
+    level = np.floor(np.log2(np.arange(n_nodes) + 1)).astype(np.int64)
+    for t, tree in enumerate(trees):
+        f = np.asarray(tree["feature"], dtype=np.int64)[:n_nodes]
+        inner = f >= 0
+        feat[t, inner] = f[inner]
+        cut[t, inner] = np.asarray(tree["threshold"], dtype=float)[:n_nodes][inner]
+        h = np.asarray(tree["leaf_h"], dtype=float)[:n_nodes]
+        leaves = np.flatnonzero(~inner & ~np.isnan(h))
+        bottom = ((leaves + 1) << (depth - level[leaves])) - 1
+        value[t, bottom] = h[leaves]
+    return feat, cut, value
+
+
+def path_sums(x: np.ndarray, feat: np.ndarray, cut: np.ndarray, value: np.ndarray, depth: int,
+              block: int = 2048) -> np.ndarray:
+    """Sum over trees of the path length of every row of ``x`` (rows in
+    blocks, all trees at once, on flat node arrays)."""
+    n_trees, n_nodes = feat.shape
+    feat_f, cut_f, value_f = feat.ravel(), cut.ravel(), value.ravel()
+    offset = (np.arange(n_trees) * n_nodes)[:, None]
+    out = np.empty(len(x))
+    for start in range(0, len(x), block):
+        xb = x[start:start + block]
+        first = np.broadcast_to(xb[:, 0], (n_trees, len(xb)))
+        second = np.broadcast_to(xb[:, 1], (n_trees, len(xb)))
+        node = np.zeros((n_trees, len(xb)), dtype=np.int64)
+        for _ in range(depth):
+            idx = node + offset
+            v = np.where(feat_f[idx] == 0, first, second)
+            node = 2 * node + 1 + (v > cut_f[idx])
+        out[start:start + block] = value_f[node + offset].sum(axis=0)
+    return out
+
+
 def _score_group(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
     rows = rows.drop(columns=["_salt", SPREAD])
     if rows.empty:
         return rows.assign(iso_score=pd.Series(dtype=float))
     x = rows[list(FEATURES)].to_numpy(dtype=float)
-    total = np.zeros(len(x))
-    for tree in forest.to_dict("records"):
-        total += _path_lengths(x, tree)
     psi = int(forest["psi"].iloc[0])
     if psi <= 1:
-        score = np.full(len(x), 0.5)
-    else:
-        score = np.power(2.0, -(total / len(forest)) / _path_of(psi))
-    return rows.assign(iso_score=score)
+        return rows.assign(iso_score=np.full(len(x), 0.5))
+    depth = depth_limit(psi)
+    feat, cut, value = full_depth(forest.to_dict("records"), depth)
+    total = path_sums(x, feat, cut, value, depth)
+    return rows.assign(iso_score=np.power(2.0, -(total / len(forest)) / _path_of(psi)))
 
 
 def score_forest(rows: DataFrame, forest: DataFrame, keys=KEY, pos: str = POS,

@@ -53,16 +53,15 @@ def number_series(df: DataFrame, keys=KEY, ts: str = TS, pos: str = POS) -> Data
 
     ``df`` must hold one row per (keys, ts). Each task sorts at most one day
     of one series; the per-day counts form a small table whose running sum
-    per series gives each day's first position.
+    per series gives each day's first position. The counts are a grouped
+    count of ``df`` itself, so when ``df`` is a stored table they cost a
+    two-column scan.
     """
     ks = _keys(keys)
     df = with_bucket(df, ts)
     in_day = Window.partitionBy(*ks, BUCKET).orderBy(ts)
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = df.withColumn("_rank", F.row_number().over(in_day) - 1).withColumn(
-        "_n_day", F.count(F.lit(1)).over(whole_day)
-    )
-    days = ranked.where(F.col("_rank") == 0).select(*ks, BUCKET, "_n_day")
+    ranked = df.withColumn("_rank", F.row_number().over(in_day) - 1)
+    days = df.groupBy(*ks, BUCKET).agg(F.count(F.lit(1)).alias("_n_day"))
     before = Window.partitionBy(*ks).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(
         *ks, BUCKET, F.coalesce(F.sum("_n_day").over(before), F.lit(0)).alias("_offset")
@@ -70,7 +69,7 @@ def number_series(df: DataFrame, keys=KEY, ts: str = TS, pos: str = POS) -> Data
     return (
         ranked.join(offsets, on=[*ks, BUCKET], how="inner")
         .withColumn(pos, (F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop("_rank", "_n_day", "_offset", BUCKET)
+        .drop("_rank", "_offset", BUCKET)
     )
 
 

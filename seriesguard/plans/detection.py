@@ -66,7 +66,7 @@ def detect(clean: DataFrame, params: Params = DEFAULTS, keep: bool = True) -> Da
     With ``keep`` the rule-scored and the forest-scored tables are written
     to the shared folder once, so the many reads that follow reuse them.
     """
-    scored = score_series(clean, params, keep_stats=True)
+    scored = score_series(clean, params, keep_stats=True, keep=materialize if keep else None)
     if keep:
         scored = materialize(scored, "scored")
     with_iso = isolation_scored(scored, params)

@@ -33,15 +33,20 @@ def rule_votes(*flags: str):
 
 
 def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE, keys=KEY,
-                 keep_stats: bool = False) -> DataFrame:
+                 keep_stats: bool = False, keep=None) -> DataFrame:
     """Every clean row with validity, step, global and rolling statistics,
     the four rule flags and their vote count.
 
     With ``keep_stats`` the per-series statistics stay as columns (mean, std,
     q1, q3, lower, upper, threshold, n_rows, n_steps) for reports that show them.
+    ``keep(df, name)``, when given, stores the window pass before it is read
+    twice (for example ``plans.detection.materialize``).
     """
     p = params
     rolled = step_and_rolling(clean, value, p.roll_window, p.roll_min_rows, keys)
+    if keep is not None:
+        # The statistics and the rows both read the window pass; store it once.
+        rolled = keep(rolled, "rolled")
     stats = series_statistics(rolled, value, keys, p.fence_multiplier, p.jump_quantile)
     v = F.col(value)
     scored = (
@@ -60,9 +65,9 @@ def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE
     return scored.drop("n_rows", "mean", "std", "q1", "q3", "iqr", "lower", "upper", "n_steps", "threshold")
 
 
-def score_readings(clean: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+def score_readings(clean: DataFrame, params: Params = DEFAULTS, keep=None) -> DataFrame:
     """The scored series with its fixed column set."""
-    return score_series(clean, params).select(*SCORE_COLUMNS)
+    return score_series(clean, params, keep=keep).select(*SCORE_COLUMNS)
 
 
 def rule_report(scored: DataFrame, keys=KEY) -> DataFrame:

@@ -63,10 +63,16 @@ def endpoint_scan(responses: DataFrame) -> DataFrame:
 
 def flatten_records(responses: DataFrame) -> DataFrame:
     """One typed row per record of every 'ok' pull, ``pos`` being the
-    record's 0-based position in its array (its arrival order)."""
-    r = with_records(responses).where(F.col("outcome") == OK)
-    exploded = r.select("fetch_id", KEY, F.posexplode("records").alias("pos", "rec"))
-    return exploded.select(
+    record's 0-based position in its array (its arrival order).
+
+    Unusable pulls have no records array (NULL) or an empty one, so they
+    yield no row. The rows are selected on the generated position rather
+    than on the outcome, which keeps the JSON parsing in the stage that
+    follows any repartitioning instead of being pushed into the scan.
+    """
+    r = with_records(responses)
+    exploded = r.select("fetch_id", KEY, F.posexplode_outer("records").alias("pos", "rec"))
+    return exploded.where(F.col("pos").isNotNull()).select(
         "fetch_id",
         F.col("pos").cast("int").alias("pos"),
         KEY,

@@ -74,3 +74,14 @@ def test_pool_trees_hold_distinct_rows(spark, small_tables):
     assert per_tree.where((F.col("n") != F.col("nd")) | (F.col("n") != F.col("psi"))).count() == 0
     trees = per_tree.groupBy("station_id").count()
     assert trees.where(F.col("count") != forest.N_TREES).count() == 0
+
+
+def test_vectorized_paths_equal_tree_by_tree_walk():
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(4, 64, 2)), 2)
+    grown = forest.grow_forest(x, np.random.default_rng(9), forest.depth_limit(64))
+    trees = [{k: v[t] for k, v in grown.items()} for t in range(4)]
+    rows = np.round(rng.normal(size=(300, 2)) * 2, 2)
+    brute = sum(forest._path_lengths(rows, tree) for tree in trees)
+    feat, cut, value = forest.full_depth(trees, forest.depth_limit(64))
+    assert np.array_equal(forest.path_sums(rows, feat, cut, value, forest.depth_limit(64), block=37), brute)
