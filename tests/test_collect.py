@@ -97,3 +97,24 @@ def test_csv_round_trip_keeps_text_and_values(spark):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     narrow = files.read_csv(spark, location, READINGS_SCHEMA.add("extra", "string"))
     assert narrow.where(F.col("extra").isNotNull()).count() == 0
+
+
+def test_endpoint_source_reads_one_pull_per_station(spark, tmp_path):
+    from seriesguard.sources.endpoint_source import read_endpoint
+
+    # Saved bodies made up for the test; station S3 has no saved body.
+    (tmp_path / "S1.json").write_text(json.dumps({"station_id": "S1", "records": [REC, REC]}))
+    (tmp_path / "S2.json").write_text(json.dumps([dict(REC, temperature=float("nan"))]))
+    pulls = read_endpoint(spark, f"file:{tmp_path}", ["S1", "S2", "S3"], limit=200, first_fetch_id=10)
+    assert pulls.rdd.getNumPartitions() == 3
+    got = {r.station_id: (r.fetch_id, r.outcome, r.n_records) for r in endpoint.endpoint_scan(pulls).collect()}
+    assert got == {"S1": (10, "ok", 2), "S2": (11, "ok", 1), "S3": (12, "http_error", 0)}
+    rows = collect.clean_pulls(pulls).collect()
+    assert [(r.station_id, r.fetch_id, r.pos) for r in rows] == [("S1", 10, 0)]
+
+
+def test_endpoint_source_needs_stations(spark):
+    from seriesguard.sources.endpoint_source import read_endpoint
+
+    with pytest.raises(ValueError, match="stations"):
+        read_endpoint(spark, "file:/nowhere", [])
