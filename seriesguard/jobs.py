@@ -14,7 +14,7 @@ from seriesguard.operators import cleaning, collect, detectors, forest, stats
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
 from seriesguard.plans import collection, detection
 from seriesguard.plans.scoring import rule_report, score_series
-from seriesguard.session import new_location, spread_small_input
+from seriesguard.session import exists, new_location, spread_small_input
 from seriesguard.sources import endpoint, files
 from seriesguard.spec import DEFAULTS, KEY, MEASUREMENTS, POS, TS, VALUE
 
@@ -203,10 +203,25 @@ def confidence_tiers(spark: SparkSession, tables: str) -> DataFrame:
     return voted(spark, tables).select(KEY, TS, "votes", "tier")
 
 
+def detection_input(spark: SparkSession, tables: str, bucket: str | None = None, key: str | None = None,
+                    scheme: str = "s3a") -> DataFrame:
+    """The series the detection job scores, by the first source available:
+    the object-store history when a bucket or key is given, else the stored
+    history (``readings``), else each station's latest usable pull."""
+    if bucket or key:
+        raw = files.read_object_store(spark, bucket, key, scheme)
+        keep = detection.materialize
+        return keep(cleaning.clean_readings(spread_small_input(raw), keep=lambda df: keep(df, "first")), "clean")
+    if exists(spark, f"{tables.rstrip('/')}/readings.parquet"):
+        return clean_series(spark, tables)
+    pulled = collect.latest_usable_pull(responses(spark, tables)).drop("fetch_id")
+    return cleaning.number_series(pulled).select(*cleaning.CLEAN_COLUMNS)
+
+
 def detect_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """The detection job: the report of every reading with a vote, also
     written as CSV in report order under the shared folder."""
-    clean = load_readings(spark, tables)
+    clean = detection_input(spark, tables)
     run = detection.run_detection(spark, clean, new_location(spark, "anomaly-report"))
     return run.report
 
