@@ -49,13 +49,6 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{root}/seriesguard/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder (reliable, survives
-    executor loss) and continue from the written copy."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Round-robin an input that arrives in fewer splits than the cluster has
     cores (a few small files), so the parsing stage runs on every core.
