@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seriesguard import jobs
-from seriesguard.plans.reference_sql import STATEMENTS
+from seriesguard.plans.duckdb_statements import STATEMENTS
 from seriesguard.testing import compare, duckdb_frame, spark_frame
 
 # Statements whose job lives with its staged input, outside the library.
