@@ -78,27 +78,24 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (for pandas functions).
+    """Make this package importable in Python workers (for pandas and Arrow functions).
 
-    The package is zipped once per application into the shared folder and
-    added with ``addPyFile``, which distributes it to every executor.
+    The package is zipped once per application in a temporary folder of the
+    driver and handed to ``addPyFile``, which serves it to every executor.
     """
-    import importlib.util
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    if importlib.util.find_spec("seriesguard") is None:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(new_location(spark, "pyfiles")) + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="seriesguard-code-"))
+    target = os.path.join(folder, f"seriesguard-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(target)
