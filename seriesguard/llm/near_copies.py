@@ -4,8 +4,9 @@
 2. Each set gets signatures, of which any two similar sets share at least one
    (see ``shingles``). Sets that share one form a block. A passage that many
    documents share makes no block.
-3. Every set of a block is compared with the block's first. Most groups of
-   copies are connected after that, with no more links than members.
+3. Every set is compared with the first of all sets that it shares a block
+   with. Most groups of copies are connected after that, with one comparison for
+   each member.
 4. In blocks that aren't connected yet, sets are points of n-gram counts in a
    packed R-tree (see ``box_tree``), which rules out pairs by the sum of their
    smaller counts. The pairs that survive are compared.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesguard.llm.box_tree import candidate_pairs
@@ -140,9 +141,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("v", "first.*")
     )
     marks = sets.select("v", F.explode("marks").alias("mark"))
-    firsts = marks.groupBy("mark").agg(F.min("v").alias("first"), F.max("v").alias("last")).where("first <> last")
-    blocks = settled(marks.join(firsts.select("mark", "first"), "mark"))
-    stars = blocks.where("v <> first").select(F.col("first").alias("a"), F.col("v").alias("b")).distinct()
+    block = Window.partitionBy("mark")
+    ends = marks.withColumn("first", F.min("v").over(block)).withColumn("last", F.max("v").over(block))
+    blocks = settled(ends.where("first <> last").select("mark", "v", "first"))
+    stars = blocks.groupBy(F.col("v").alias("b")).agg(F.min("first").alias("a")).where("a <> b").select("a", "b")
     texts = keyed.select("of_text", "bytes")
     links = settled(_verified(stars, sets, texts, width, percent))
     groups = components(links)
