@@ -32,6 +32,7 @@ from seriesguard.session import ship_package
 # A word is frequent from this share of all words on, so there are at most 2**16.
 FREQUENT_SHARE = 2.0**-16
 CACHED_WORDS = 1 << 18
+ROWS_AT_ONCE = 256
 
 # The byte-level split: contractions, then letters, digits or other signs with
 # at most one space before them, then white space.
@@ -142,9 +143,6 @@ class Encoder(dict):
         return cut + pieces(text[at:])
 
     def learn(self, new: list[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.words.clear()
         found = self.lexicon.find([w.encode() for w in new]) if self.lexicon else [None] * len(new)
         for piece, ids in zip(new, found):
             if ids is None:
@@ -152,14 +150,14 @@ class Encoder(dict):
                 ids = self.vocabulary.encode_piece(piece, self.words) if added is None else [added]
             self[piece] = np.asarray(ids, np.int32).tobytes()
 
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as int32 bytes."""
-        cut = self.cut(text.decode("utf-8", "replace"))
-        if new := [w for w in dict.fromkeys(cut) if w not in self]:
-            self.learn(new)
-            if len(new) < len(cut) and any(w not in self for w in cut):
-                self.learn([w for w in dict.fromkeys(cut) if w not in self])
-        return b"".join(map(self.__getitem__, cut))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as int32 bytes."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self.words.clear()
+        cut = [self.cut(t.decode("utf-8", "replace")) for t in texts]
+        self.learn(list({w for pieces in cut for w in pieces if w not in self}))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
 
 
 def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes]:
@@ -215,7 +213,9 @@ class Bpe:
         def ids(texts: pa.Array) -> pa.Array:
             if not encoders:
                 encoders.append(Encoder(vocabulary.value, Lexicon(SparkFiles.get(name))))
-            found = [encoders[0].encode(t or b"") for t in texts.to_pylist()]
+            found = []
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                found += encoders[0].encode([t or b"" for t in texts[at : at + ROWS_AT_ONCE].to_pylist()])
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -228,7 +228,8 @@ class Bpe:
         @F.arrow_udf("string")
         def text(rows: pa.Array) -> pa.Array:
             token = vocabulary.value.bytes_of.__getitem__
-            return pa.array([b"".join(map(token, r or ())).decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
+            parts = (rows[at : at + ROWS_AT_ONCE].to_pylist() for at in range(0, len(rows), ROWS_AT_ONCE))
+            return pa.array([b"".join(map(token, r or ())).decode("utf-8", "replace") for p in parts for r in p], pa.string())
 
         return text(ids)
 
