@@ -10,7 +10,7 @@ from seriesguard.spec import MICROS_PER_DAY, MICROS_PER_HOUR
 
 # Accepted instant text: date, 'T' or one space, time with an optional
 # fraction of up to six digits, then an optional 'Z' or +HH:mm / -HH:mm.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def _col(c) -> Column:

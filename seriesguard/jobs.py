@@ -14,7 +14,7 @@ from seriesguard.operators import cleaning, collect, detectors, forest, stats
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
 from seriesguard.plans import collection, detection
 from seriesguard.plans.scoring import rule_report, score_series
-from seriesguard.session import exists, new_location, spread_small_input
+from seriesguard.session import exists, new_location
 from seriesguard.sources import endpoint, files
 from seriesguard.spec import DEFAULTS, KEY, MEASUREMENTS, POS, TS, VALUE
 
@@ -24,11 +24,18 @@ def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_small_input(table(spark, tables, "readings"))
+    return table(spark, tables, "readings")
 
 
 def responses(spark: SparkSession, tables: str) -> DataFrame:
-    return spread_small_input(table(spark, tables, "responses"))
+    return table(spark, tables, "responses")
+
+
+def clean_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The clean readings as a lazy plan, without positions: a job that reads them
+    once scans only the columns it needs and stores nothing."""
+    parsed = cleaning.parse_timestamps(readings(spark, tables))
+    return cleaning.dedupe_first(cleaning.drop_incomplete(parsed))
 
 
 def clean_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,15 +68,15 @@ def dedupe_first(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validate_ranges(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.validate_ranges(clean_series(spark, tables)).select(KEY, TS, "valid")
+    return cleaning.validate_ranges(clean_rows(spark, tables)).select(KEY, TS, "valid")
 
 
 def count_out_of_range(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.count_out_of_range(cleaning.validate_ranges(clean_series(spark, tables)))
+    return cleaning.count_out_of_range(cleaning.validate_ranges(clean_rows(spark, tables)))
 
 
 def coverage(spark: SparkSession, tables: str) -> DataFrame:
-    return cleaning.coverage(clean_series(spark, tables))
+    return cleaning.coverage(clean_rows(spark, tables))
 
 
 def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,15 +87,15 @@ def cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def series_moments(spark: SparkSession, tables: str) -> DataFrame:
-    return stats.series_moments(clean_series(spark, tables))
+    return stats.series_moments(clean_rows(spark, tables))
 
 
 def iqr_fences(spark: SparkSession, tables: str) -> DataFrame:
-    return stats.iqr_fences(clean_series(spark, tables))
+    return stats.iqr_fences(clean_rows(spark, tables))
 
 
 def approx_iqr_fences(spark: SparkSession, tables: str) -> DataFrame:
-    return stats.approx_iqr_fences(clean_series(spark, tables))
+    return stats.approx_iqr_fences(clean_rows(spark, tables))
 
 
 def step_change(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,7 +120,7 @@ def rolling_band(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resample_mean(spark: SparkSession, tables: str) -> DataFrame:
-    return stats.resample_mean(clean_series(spark, tables))
+    return stats.resample_mean(clean_rows(spark, tables))
 
 
 def noise_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,7 +132,7 @@ def noise_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def global_zscore(spark: SparkSession, tables: str) -> DataFrame:
-    return detectors.global_zscore(clean_series(spark, tables)).select(KEY, TS, "global_z", "globalz_anom")
+    return detectors.global_zscore(clean_rows(spark, tables)).select(KEY, TS, "global_z", "globalz_anom")
 
 
 def rolling_zscore(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,7 +140,7 @@ def rolling_zscore(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, tables: str) -> DataFrame:
-    return detectors.iqr_outliers(clean_series(spark, tables)).select(KEY, TS, "iqr_anom")
+    return detectors.iqr_outliers(clean_rows(spark, tables)).select(KEY, TS, "iqr_anom")
 
 
 def sudden_jumps(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,12 +149,12 @@ def sudden_jumps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_zscore(spark: SparkSession, tables: str) -> DataFrame:
-    h = detection.hourly_scored(clean_series(spark, tables))
+    h = detection.hourly_scored(clean_rows(spark, tables))
     return h.select(KEY, "bucket_start", "mean", "hourly_z", "hourly_anom")
 
 
 def hour_of_day_zscore(spark: SparkSession, tables: str) -> DataFrame:
-    h = detectors.hour_of_day_zscore(clean_series(spark, tables))
+    h = detectors.hour_of_day_zscore(clean_rows(spark, tables))
     return h.select(KEY, TS, "hour_of_day", "hod_z", "hod_anom")
 
 
@@ -211,7 +218,7 @@ def detection_input(spark: SparkSession, tables: str, bucket: str | None = None,
     if bucket or key:
         raw = files.read_object_store(spark, bucket, key, scheme)
         keep = detection.materialize
-        return keep(cleaning.clean_readings(spread_small_input(raw), keep=lambda df: keep(df, "first")), "clean")
+        return keep(cleaning.clean_readings(raw, keep=lambda df: keep(df, "first")), "clean")
     if exists(spark, f"{tables.rstrip('/')}/readings.parquet"):
         return clean_series(spark, tables)
     pulled = collect.latest_usable_pull(responses(spark, tables)).drop("fetch_id")
@@ -303,28 +310,28 @@ def station_pull_status(spark: SparkSession, tables: str) -> DataFrame:
 def collect_history(spark: SparkSession, tables: str) -> DataFrame:
     """Store the clean history, run the collector in append mode over the
     saved pulls, mirror the result, and return the stored history."""
+    location = new_location(spark, "history")
+    files.write_history(clean_rows(spark, tables).select(*collect.HISTORY_COLUMNS), location)
     run = collection.run_collector(
         spark,
-        stored=clean_series(spark, tables).drop(POS),
         responses=responses(spark, tables),
-        history_location=new_location(spark, "history"),
-        append=True,
+        history_location=location,
         mirror_location=new_location(spark, "history-mirror"),
     )
     return run.history.select(KEY, TS, *MEASUREMENTS)
 
 
 def append_new_readings(spark: SparkSession, tables: str) -> DataFrame:
-    stored = clean_series(spark, tables)
-    return collect.appended_rows(stored, collect.clean_pulls(responses(spark, tables))).select(
-        KEY, TS, *MEASUREMENTS
-    )
+    """Runs the collector on a history that holds the clean readings and returns the rows it appended."""
+    location = new_location(spark, "history")
+    files.write_history(clean_rows(spark, tables).select(*collect.HISTORY_COLUMNS), location)
+    run = collection.run_collector(spark, responses(spark, tables), location)
+    return run.added.select(KEY, TS, *MEASUREMENTS)
 
 
 def replace_history_latest_pull(spark: SparkSession, tables: str) -> DataFrame:
     run = collection.run_collector(
         spark,
-        stored=None,
         responses=responses(spark, tables),
         history_location=new_location(spark, "history"),
         append=False,

@@ -19,16 +19,21 @@ PULL_ARRIVAL = ("fetch_id", "pos")
 HISTORY_COLUMNS = (KEY, TS, *MEASUREMENTS)
 
 
-def complete_pull_rows(responses: DataFrame) -> DataFrame:
+def complete_pull_rows(responses: DataFrame, limit: int | None = None) -> DataFrame:
     """Records of the 'ok' pulls with an instant and a value: station_id,
-    fetch_id, pos, ts and the measurements, repeats included."""
-    return drop_incomplete(parse_timestamps(flatten_records(responses)))
+    fetch_id, pos, ts and the measurements, repeats included. With ``limit``,
+    only so many latest records of each pull count."""
+    rows = parse_timestamps(flatten_records(responses))
+    if limit is not None:
+        latest = Window.partitionBy("fetch_id", KEY).orderBy(F.col(TS).desc_nulls_last(), "pos")
+        rows = rows.withColumn("_nth", F.row_number().over(latest)).where(F.col("_nth") <= limit).drop("_nth")
+    return drop_incomplete(rows)
 
 
-def clean_pulls(responses: DataFrame) -> DataFrame:
+def clean_pulls(responses: DataFrame, limit: int | None = None) -> DataFrame:
     """New rows: one per (station, instant) over all pulls, the least
     (fetch_id, position) winning."""
-    return dedupe_first(complete_pull_rows(responses), KEY, TS, PULL_ARRIVAL).drop(BUCKET)
+    return dedupe_first(complete_pull_rows(responses, limit), KEY, TS, PULL_ARRIVAL).drop(BUCKET)
 
 
 def appended_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -43,11 +48,11 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_pull(responses: DataFrame) -> DataFrame:
+def latest_usable_pull(responses: DataFrame, limit: int | None = None) -> DataFrame:
     """Per station, the cleaned records of its usable pull with the highest
     fetch_id (a pull is usable when one record survives cleaning). Arrival
     order within the pull is the array position."""
-    rows = complete_pull_rows(responses)
+    rows = complete_pull_rows(responses, limit)
     latest = rows.groupBy(KEY).agg(F.max("fetch_id").alias("fetch_id"))
     chosen = rows.join(latest, on=[KEY, "fetch_id"], how="left_semi")
     first = Window.partitionBy(KEY, "fetch_id", TS).orderBy("pos")

@@ -41,32 +41,20 @@ def iqr_fences(df: DataFrame, value: str = VALUE, keys=KEY, m: float = DEFAULTS.
     return q.select(keys, q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"), lo.alias("lower"), hi.alias("upper"))
 
 
-# Series up to this many values take the exact nearest rank instead of the sketch.
-SMALL_SERIES = 1000
+# The sketch returns a value of rank p*n or above, within n/accuracy; asked for
+# a little less than p, it stays within a hundredth of n for short series too.
+RANK_SLACK = 0.009
 
 
-def _nearest_rank_or_sketch(df: DataFrame, value, keys, ps: list[float], accuracy: int) -> DataFrame:
-    """Per series: count and, for each p, a value of the series whose rank
-    is as close to p*n as possible (small series, exactly) or within n/accuracy
-    ranks of it (long series, from a mergeable sketch). Only series of at
-    most SMALL_SERIES values are collected, so memory stays bounded."""
+def _sketched_quantiles(df: DataFrame, value, keys, ps: list[float], accuracy: int) -> DataFrame:
+    """Per series: count and, for each p, a value of the series whose rank is
+    near p*n, from a mergeable sketch of bounded size."""
     v = F.col(value) if isinstance(value, str) else value
-    sized = df.select(keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    sizes = sized.groupBy(keys).agg(F.count(F.lit(1)).alias("_n"))
-    flagged = sized.join(sizes, on=keys, how="inner")
-    small = F.col("_n") <= F.lit(SMALL_SERIES)
-    agg = flagged.groupBy(keys).agg(
-        F.first("_n").alias("_n"),
-        F.sort_array(F.collect_list(F.when(small, F.col("_v")))).alias("_sorted"),
-        F.percentile_approx("_v", ps, accuracy).alias("_sketch"),
+    asked = [p - RANK_SLACK for p in ps]
+    found = df.select(keys, v.alias("_v")).where(F.col("_v").isNotNull()).groupBy(keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", asked, accuracy).alias("_sketch")
     )
-    out = []
-    for i, p in enumerate(ps):
-        k = F.greatest(F.lit(1), F.least(F.col("_n"), F.round(F.col("_n") * F.lit(p)))).cast("int")
-        out.append(
-            F.when(F.col("_n") <= F.lit(SMALL_SERIES), F.element_at("_sorted", k)).otherwise(F.col("_sketch")[i])
-        )
-    return agg.select(keys, F.col("_n").alias("n"), *[c.alias(f"_q{i}") for i, c in enumerate(out)])
+    return found.select(keys, "n", *[F.col("_sketch")[i].alias(f"_q{i}") for i in range(len(ps))])
 
 
 def approx_iqr_fences(
@@ -76,10 +64,10 @@ def approx_iqr_fences(
     m: float = DEFAULTS.fence_multiplier,
     accuracy: int = APPROX_ACCURACY,
 ) -> DataFrame:
-    """Quartiles that are values of the series whose ranks lie within n/accuracy
-    of 0.25n and 0.75n (exact nearest ranks for short series), with IQR and
+    """Quartiles that are values of the series whose ranks lie near 0.25n and
+    0.75n, with IQR and
     fences; memory is bounded per series."""
-    q = _nearest_rank_or_sketch(df, value, keys, [0.25, 0.75], accuracy)
+    q = _sketched_quantiles(df, value, keys, [0.25, 0.75], accuracy)
     q1, q3 = F.col("_q0"), F.col("_q1")
     iqr, lo, hi = _fences(q1, q3, m)
     return q.select(
@@ -102,7 +90,7 @@ def approx_jump_threshold(
 ) -> DataFrame:
     """Jump threshold from an absolute step whose rank lies within n/accuracy
     of q*n (exact nearest rank for short series), rounded to two decimals."""
-    ranked = _nearest_rank_or_sketch(stepped, F.abs("rate"), keys, [q], accuracy)
+    ranked = _sketched_quantiles(stepped, F.abs("rate"), keys, [q], accuracy)
     counted = stepped.groupBy(keys).agg(F.count("rate").alias("n_steps"))
     return counted.join(ranked, on=keys, how="left").select(keys, "n_steps", rint2(F.col("_q0")).alias("threshold"))
 

@@ -24,7 +24,7 @@ from seriesguard.spec import DEFAULTS, DETECTORS, KEY, RULE_DETECTORS, TS, VALUE
 REPORT_COLUMNS = (KEY, TS, VALUE, "rate", "roll_z", "votes", *DETECTORS)
 TIER_NONE, TIER_CANDIDATE, TIER_ANOMALY = "none", "candidate", "anomaly"
 # Timestamp text of the written report, e.g. 2025-02-03 10:20:39.552686+00:00.
-REPORT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+REPORT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:

@@ -49,18 +49,6 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{root}/seriesguard/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that arrives in fewer splits than the cluster has
-    cores (a few small files), so the parsing stage runs on every core.
-    Inputs of many splits, as at scale, are returned unchanged."""
-    from pyspark.sql import functions as F
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df
-
-
 def local_path(uri: str) -> str:
     """Filesystem path of a ``file:`` URI or a plain path."""
     return uri[len("file:"):] if uri.startswith("file:") else uri

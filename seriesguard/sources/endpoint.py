@@ -1,41 +1,42 @@
 """Endpoint responses: classify each saved pull and unpack its records.
 
 A usable body is a JSON object holding a ``records`` array, or a bare JSON
-array of records. The bare token NaN is read as a number. Parsing is
-``from_json`` in the JVM; the first non-blank character chooses the shape,
-so each body is parsed once.
+array of records. The bare token NaN is read as a number. A body that isn't
+valid JSON as a whole is malformed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesguard.spec import KEY, MEASUREMENTS, RECORD_SCHEMA
 
-CORRUPT = "_corrupt"
-OBJECT_SCHEMA = T.StructType(
-    [T.StructField("records", T.ArrayType(RECORD_SCHEMA)), T.StructField(CORRUPT, T.StringType())]
-)
-ARRAY_SCHEMA = T.ArrayType(RECORD_SCHEMA)
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowNonNumericNumbers": "true",
-}
-
 OK, EMPTY, MALFORMED, HTTP_ERROR = "ok", "empty", "malformed", "http_error"
 
 
 def records_column(body: str = "body") -> Column:
-    """The records array of a body, NULL when the body is not usable JSON."""
-    head = F.substring(F.ltrim(F.col(body)), 1, 1)
-    as_object = F.from_json(F.col(body), OBJECT_SCHEMA, JSON_OPTIONS)
-    as_array = F.from_json(F.col(body), ARRAY_SCHEMA, JSON_OPTIONS)
-    return F.when(
-        (head == "{") & as_object[CORRUPT].isNull(), as_object["records"]
-    ).when(head == "[", as_array)
+    """The records array of a body, NULL when the body is not usable JSON.
+
+    The shape is judged apart from the fields: one that doesn't fit its type is
+    NULL and costs neither its record nor the pull.
+    """
+    quoted = F.regexp_replace(F.col(body), r"(:\s*)NaN(\s*[,}])", '$1"NaN"$2')
+    # In brackets, text that follows a valid value makes the whole invalid.
+    whole = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]")))
+    alone = F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1
+    listed = F.when(
+        alone,
+        F.coalesce(
+            F.try_variant_get(whole, "$[0].records", "array<variant>"), F.try_variant_get(whole, "$[0]", "array<variant>")
+        ),
+    )
+    return F.transform(
+        listed,
+        lambda r: F.struct(
+            *[F.try_variant_get(r, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in RECORD_SCHEMA.fields]
+        ),
+    )
 
 
 def with_records(responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesguard.operators.collect import appended_rows
+from seriesguard.session import exists, new_location
 from seriesguard.spec import KEY, MEASUREMENTS, MICROS_PER_DAY, READINGS_SCHEMA, TS
 
 DATE = "date"
@@ -39,8 +40,8 @@ def reading_date(ts: str = TS):
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def write_history(df: DataFrame, location: str, mode: str = "overwrite") -> None:
-    """Write history rows partitioned by UTC reading date."""
+def write_history(df: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Write history rows partitioned by UTC reading date. What a location holds is never overwritten."""
     df.withColumn(DATE, reading_date()).write.mode(mode).partitionBy(DATE).parquet(location)
 
 
@@ -50,23 +51,28 @@ def read_history(spark: SparkSession, location: str, schema: T.StructType = HIST
     return spark.read.schema(full).parquet(location).drop(DATE)
 
 
+def append_missing(spark: SparkSession, location: str, new: DataFrame) -> DataFrame:
+    """Append the rows of ``new`` whose (station, instant) is not stored yet and
+    return them; stored files are never rewritten, and a location without a
+    history gets one. Only the dates that ``new`` covers are read."""
+    new = _materialized(spark, new.select(*HISTORY_SCHEMA.names))
+    add = new
+    if exists(spark, location):
+        first, last = new.agg(F.min(reading_date()), F.max(reading_date())).first()
+        stored = spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField(DATE, T.DateType())])).parquet(location)
+        in_range = stored.where(F.col(DATE).between(F.lit(first), F.lit(last))).drop(DATE)
+        # Cut the plan from the stored files before appending next to them.
+        add = _materialized(spark, appended_rows(in_range, new).select(*new.columns))
+    write_history(add, location, mode="append")
+    return add
+
+
 def append_history(spark: SparkSession, location: str, new: DataFrame) -> int:
-    """Append the rows of ``new`` whose (station, instant) is not stored yet;
-    stored files are never rewritten. Returns the number of rows appended,
-    so a rerun with the same rows returns 0."""
-    stored = read_history(spark, location)
-    add = appended_rows(stored, new).select(*stored.columns)
-    # Cut the plan from the stored files before appending next to them.
-    add = _materialized(spark, add)
-    n = add.count()
-    if n:
-        write_history(add, location, mode="append")
-    return n
+    """As ``append_missing``, returning the number of rows appended."""
+    return append_missing(spark, location, new).count()
 
 
 def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
-    from seriesguard.session import new_location
-
     staging = new_location(spark, "append-staging")
     df.write.parquet(staging)
     return spark.read.parquet(staging)

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seriesguard.operators import collect
 from seriesguard.session import new_location
@@ -95,7 +96,7 @@ def test_csv_round_trip_keeps_text_and_values(spark):
     files.write_csv(df, location)
     back = files.read_csv(spark, location)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
-    narrow = files.read_csv(spark, location, READINGS_SCHEMA.add("extra", "string"))
+    narrow = files.read_csv(spark, location, StructType([*READINGS_SCHEMA.fields, StructField("extra", StringType())]))
     assert narrow.where(F.col("extra").isNotNull()).count() == 0
 
 
@@ -118,3 +119,65 @@ def test_endpoint_source_needs_stations(spark):
 
     with pytest.raises(ValueError, match="stations"):
         read_endpoint(spark, "file:/nowhere", [])
+
+
+def pull(spark, bodies, asked=500):
+    """Saved pulls made up for the test, one for each body."""
+    rows = [(i, "S1", asked, 200, b) for i, b in enumerate(bodies)]
+    return spark.createDataFrame(rows, "fetch_id long, station_id string, limit_requested int, http_status int, body string").withColumn(
+        "requested_at", F.current_timestamp()
+    )
+
+
+def minutes(first, last):
+    return json.dumps([dict(REC, timestamp=f"2024-03-01T{m // 60:02d}:{m % 60:02d}:00+00:00") for m in range(first, last)])
+
+
+def test_collector_can_run_again_on_one_history(spark, tmp_path):
+    from seriesguard.plans.collection import run_collector
+
+    location = str(tmp_path / "history")
+    sizes, files_before = [], set()
+    for body in (minutes(0, 5), minutes(0, 5), minutes(3, 9)):
+        run = run_collector(spark, pull(spark, [body]), location)
+        stored = {(f, f.stat().st_mtime_ns) for f in (tmp_path / "history").rglob("*.parquet")}
+        assert files_before <= stored
+        files_before = stored
+        sizes.append((run.added.count(), files.read_history(spark, location).count()))
+    assert sizes == [(5, 5), (0, 5), (4, 9)]
+    assert run.summary.select("n_stored", "n_appended", "n_history").first()[:] == (5, 4, 9)
+
+
+def test_replacing_never_overwrites_a_location(spark, tmp_path):
+    from seriesguard.plans.collection import run_collector
+
+    location = str(tmp_path / "history")
+    run_collector(spark, pull(spark, [minutes(0, 5)]), location, append=False)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        run_collector(spark, pull(spark, [minutes(0, 3)]), location, append=False)
+    assert files.read_history(spark, location).count() == 5
+
+
+def test_limit_keeps_the_latest_records(spark):
+    rows = collect.clean_pulls(pull(spark, [minutes(0, 300)]), limit=100)
+    assert rows.count() == 100 and rows.agg(F.min(F.hour("ts") * 60 + F.minute("ts"))).first()[0] == 200
+
+
+def test_shape_is_judged_apart_from_the_fields(spark):
+    """Bodies made up for the test: odd fields cost a value, broken JSON costs the pull."""
+    good = json.dumps(REC)
+    bodies = [
+        json.dumps({"records": [dict(REC, temperature="n/a")]}), "\n" + json.dumps([REC]), '{"records":[1,2]}',
+        f"[{good}] and more", f"[{good}", '{"message":"x"}', '{"records":[]}',
+    ]
+    got = [(r.outcome, r.n_records) for r in endpoint.endpoint_scan(pull(spark, bodies)).orderBy("fetch_id").collect()]
+    assert got == [("ok", 1), ("ok", 1), ("ok", 2), ("malformed", 0), ("malformed", 0), ("malformed", 0), ("empty", 0)]
+    first = endpoint.flatten_records(pull(spark, bodies[:1])).first()
+    assert first.temperature is None and first.timestamp == REC["timestamp"]
+
+
+def test_instant_text_ends_where_it_ends(spark):
+    from seriesguard.functions.columns import parse_instant
+
+    texts = spark.createDataFrame([("2025-02-03 10:20:00\n",), ("2025-02-03 10:20:00",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_instant("t")).collect()] == [True, False]
