@@ -17,11 +17,13 @@ import tempfile
 import uuid
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ from seriesguard.session import ship_package
 
 # A word is frequent from this share of all words on, so there are at most 2**16.
 FREQUENT_SHARE = 2.0**-16
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 ROWS_AT_ONCE = 256
 
 # The byte-level split: contractions, then letters, digits or other signs with
@@ -186,6 +188,19 @@ def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes
     return [b" " + w for w, n in found.items() if n >= share * total]
 
 
+@lru_cache(maxsize=1)
+def _kept_encoder(name: str) -> list[Encoder]:
+    return []
+
+
+def worker_encoder(name: str, vocabulary: Broadcast) -> Encoder:
+    """The encoder over the shipped lexicon ``name``, kept for a worker's later tasks."""
+    kept = _kept_encoder(name)
+    if not kept:
+        kept.append(Encoder(vocabulary.value, Lexicon(SparkFiles.get(name))))
+    return kept[0]
+
+
 class Bpe:
     """Encodes and decodes columns with one vocabulary file and a corpus's frequent words."""
 
@@ -207,15 +222,12 @@ class Bpe:
     def encode(self, text: Column) -> Column:
         """The text's token ids; a missing or empty text has none."""
         name, vocabulary = self.name, self.vocabulary
-        encoders: list[Encoder] = []
-
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            if not encoders:
-                encoders.append(Encoder(vocabulary.value, Lexicon(SparkFiles.get(name))))
+            encoder = worker_encoder(name, vocabulary)
             found = []
             for at in range(0, len(texts), ROWS_AT_ONCE):
-                found += encoders[0].encode([t or b"" for t in texts[at : at + ROWS_AT_ONCE].to_pylist()])
+                found += encoder.encode([t or b"" for t in texts[at : at + ROWS_AT_ONCE].to_pylist()])
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -231,7 +243,9 @@ class Bpe:
             parts = (rows[at : at + ROWS_AT_ONCE].to_pylist() for at in range(0, len(rows), ROWS_AT_ONCE))
             return pa.array([b"".join(map(token, r or ())).decode("utf-8", "replace") for p in parts for r in p], pa.string())
 
-        return text(ids)
+        # With an expression in between, Spark computes ids that another function
+        # of this kind made once, not once for each use.
+        return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def vocabulary_file(folder: str | None = None) -> str:
