@@ -61,33 +61,64 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters, ids = byte_letters(), spec["model"]["vocab"]
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
-        self.byte_ids = [ids[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
+        self.byte_ids = np.array([ids[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        ordered = sorted((a << 32 | b, *m) for (a, b), m in self.merges.items())
+        # The pairs in order, with a last one that no pair reaches.
+        self.pairs, self.ranks, self.merged = np.array([*ordered, (2**63 - 1, len(pairs), -1)]).T.copy()
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of |= {i: token.encode() for token, i in self.added.items()}
-
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of a split word: adjacent pairs merge by rank, the leftmost first."""
-        ids = [self.byte_ids[b] for b in word]
-        if len(ids) > 64:
-            return self._merge_long(ids)
-        merges = self.merges
-        none = (len(merges), 0)
-        ranks = [merges.get(p, none) for p in zip(ids, ids[1:])]
-        while ranks:
-            best = min(ranks)
-            if best is none:
+        bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
+        bytes_of |= {i: token.encode() for token, i in self.added.items()}
+        tokens = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.sizes = np.array([len(t) for t in tokens])
+        self.starts = self.sizes.cumsum() - self.sizes
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each split word, as int32 bytes: adjacent pairs merge by rank, the leftmost first.
+
+        Words of similar length are merged together, one pair of each at a time.
+        """
+        found = [b""] * len(words)
+        lengths = np.array([len(w) for w in words], np.int64)
+        for shortest, longest in ((1, 8), (9, 16), (17, 32), (33, 64)):
+            rows = np.flatnonzero((lengths >= shortest) & (lengths <= longest))
+            padded = np.frombuffer(b"".join(words[i].ljust(longest, b"\0") for i in rows), np.uint8).reshape(-1, longest)
+            ids = np.where(np.arange(longest) < lengths[rows, None], self.byte_ids[padded], -1)
+            self._merge_rows(ids, rows, found)
+        for i in np.flatnonzero(lengths > 64):
+            found[i] = np.array(self._merge_long(self.byte_ids[list(words[i])].tolist()), np.int32).tobytes()
+        return found
+
+    def _places(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where each pair of ids is in ``pairs``; the last place if it doesn't merge."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where((self.pairs[at] == pair) & (right >= 0), at, len(self.pairs) - 1)
+
+    def _merge_rows(self, ids: np.ndarray, rows: np.ndarray, found: list[bytes]) -> None:
+        """Merges words of one padded length; -1 fills up ``ids`` at the end."""
+        none = len(self.pairs) - 1
+        places = self._places(np.maximum(ids[:, :-1], 0), ids[:, 1:])
+        while len(rows):
+            merges = (places != none).any(axis=1)
+            done = ids[~merges].astype(np.int32)
+            for i, row, n in zip(rows[~merges].tolist(), done, (done >= 0).sum(axis=1).tolist()):
+                found[i] = row[:n].tobytes()
+            ids, places, rows = ids[merges], places[merges], rows[merges]
+            if not len(rows):
                 break
-            i = ranks.index(best)
-            ids[i : i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = merges.get((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = merges.get((ids[i], ids[i + 1]), none)
-        return ids
+            each, best = np.arange(len(rows)), self.ranks[places].argmin(axis=1)
+            ids[each, best] = self.merged[places[each, best]]
+            # Every word loses one id and one pair, so the rest is a table again.
+            stays = np.arange(ids.shape[1]) != best[:, None] + 1
+            ids = ids[stays].reshape(len(rows), ids.shape[1] - 1)
+            places = places[stays[:, 1:]].reshape(len(rows), places.shape[1] - 1)
+            for pair in (best - 1, best):
+                real = np.flatnonzero((pair >= 0) & (pair < places.shape[1]))
+                at = pair[real]
+                places[real, at] = self._places(np.maximum(ids[real, at], 0), ids[real, at + 1])
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap of pairs, for time near linear in the length."""
@@ -107,15 +138,18 @@ class Vocabulary:
                     heapq.heappush(heap, (*m, left, ids[left], ids[right]))
         return [i for i in ids if i >= 0]
 
-    def encode_piece(self, piece: str, known: dict[str, list[int]]) -> list[int]:
-        """The ids of a piece of text; ``known`` keeps those of its words for other pieces."""
-        plain = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
-        ids = []
-        for word in [piece] if plain else SPLIT.findall(piece):
-            if word not in known:
-                known[word] = self.merge(word.encode())
-            ids += known[word]
-        return ids
+    def text(self, ids: np.ndarray) -> str:
+        """The text of token ids; bytes that aren't UTF-8 become replacement signs."""
+        sizes = self.sizes[ids]
+        ends = sizes.cumsum()
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[ids] - ends + sizes, sizes)
+        return self.token_bytes[at].tobytes().decode("utf-8", "replace")
+
+
+def words_of(piece: str) -> list[str]:
+    """A piece's words by the split pattern; most pieces are one word."""
+    plain = piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())
+    return [piece] if plain else SPLIT.findall(piece)
 
 
 def pieces(text: str) -> list[str]:
@@ -132,7 +166,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids of split words, which pieces share
         self.added = re.compile("|".join(map(re.escape, sorted(vocabulary.added, key=len, reverse=True))) or r"(?!)")
 
     def cut(self, text: str) -> list[str]:
@@ -146,11 +180,18 @@ class Encoder(dict):
 
     def learn(self, new: list[str]) -> None:
         found = self.lexicon.find([w.encode() for w in new]) if self.lexicon else [None] * len(new)
+        unseen: dict[str, list[str]] = {}
         for piece, ids in zip(new, found):
-            if ids is None:
-                added = self.vocabulary.added.get(piece[1:]) if piece[0] == "\0" else None
-                ids = self.vocabulary.encode_piece(piece, self.words) if added is None else [added]
-            self[piece] = np.asarray(ids, np.int32).tobytes()
+            if ids is not None:
+                self[piece] = ids.astype(np.int32).tobytes()
+            elif piece[0] == "\0" and piece[1:] in self.vocabulary.added:
+                self[piece] = np.int32(self.vocabulary.added[piece[1:]]).tobytes()
+            else:
+                unseen[piece] = words_of(piece)
+        words = list({w for split in unseen.values() for w in split if w not in self.words})
+        self.words.update(zip(words, self.vocabulary.merge([w.encode() for w in words])))
+        for piece, split in unseen.items():
+            self[piece] = b"".join(map(self.words.__getitem__, split))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as int32 bytes."""
@@ -207,12 +248,9 @@ class Bpe:
     def __init__(self, docs: DataFrame, vocabulary_path: str):
         ship_package(docs.sparkSession)
         vocabulary = Vocabulary(vocabulary_path)
-        ids_of = {}
-        for word in frequent_words(docs):
-            try:
-                ids_of[word] = vocabulary.encode_piece(word.decode(), {})
-            except UnicodeDecodeError:
-                continue
+        frequent = Encoder(vocabulary)
+        frequent.learn([w.decode() for w in frequent_words(docs) if w.decode("utf-8", "ignore").encode() == w])
+        ids_of = {word.encode(): np.frombuffer(ids, np.int32).tolist() for word, ids in frequent.items()}
         folder = os.path.realpath(tempfile.mkdtemp(prefix="lexicon-"))
         self.name = f"lexicon-{uuid.uuid4().hex}.bin"
         compile_lexicon(ids_of, os.path.join(folder, self.name))
@@ -239,9 +277,8 @@ class Bpe:
 
         @F.arrow_udf("string")
         def text(rows: pa.Array) -> pa.Array:
-            token = vocabulary.value.bytes_of.__getitem__
-            parts = (rows[at : at + ROWS_AT_ONCE].to_pylist() for at in range(0, len(rows), ROWS_AT_ONCE))
-            return pa.array([b"".join(map(token, r or ())).decode("utf-8", "replace") for p in parts for r in p], pa.string())
+            offsets, flat = rows.offsets.to_numpy(), rows.values.to_numpy()
+            return pa.array([vocabulary.value.text(flat[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
 
         # With an expression in between, Spark computes ids that another function
         # of this kind made once, not once for each use.
