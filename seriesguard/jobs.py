@@ -177,14 +177,15 @@ def forest_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def isolation_forest_fit(spark: SparkSession, tables: str) -> DataFrame:
-    return forest.fit_forest(forest_features(spark, tables))
+    stepped = detectors.step_change(clean_series(spark, tables))
+    return forest.fit_forest(forest.forest_features(stepped))
 
 
 def isolation_scores(spark: SparkSession, tables: str) -> DataFrame:
     stepped = detectors.step_change(clean_series(spark, tables))
     feats = forest.forest_features(stepped).select(KEY, TS, POS, *forest.FEATURES)
     feats = detection.materialize(feats, "features")
-    fitted = forest.fit_forest(feats.select(KEY, TS, *forest.FEATURES))
+    fitted = forest.fit_forest(feats)
     return forest.score_forest(feats, fitted).select(KEY, TS, "iso_score")
 
 
@@ -226,10 +227,11 @@ def detection_input(spark: SparkSession, tables: str, bucket: str | None = None,
 
 
 def detect_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    """The detection job: the report of every reading with a vote, also
-    written as CSV in report order under the shared folder."""
+    """The detection job: the report of every reading with a vote. The report (CSV,
+    in report order), the counts, the largest steps and the chart tables are
+    also written to a folder of their own under the shared folder."""
     clean = detection_input(spark, tables)
-    run = detection.run_detection(spark, clean, new_location(spark, "anomaly-report"))
+    run = detection.run_detection(clean, new_location(spark, "detection"))
     return run.report
 
 

@@ -3,15 +3,11 @@
 Spark has no isolation forest, so the three steps are split between Spark
 and small pandas functions:
 
-* Sampling (Spark). Every row gets a repeatable hash draw; the
-  ``n_trees * max_samples`` lowest draws of a series form its pool, found
-  with a per-series top-k that Spark prunes map-side. Pool rows are ranked,
-  and tree ``t`` takes ``psi = min(max_samples, n)`` consecutive ranks starting
-  at ``t * psi`` (cyclically), so every tree holds ``psi`` distinct rows chosen
-  uniformly without replacement, and the table is never multiplied by the
-  number of trees.
+* Sampling. For every tree, a seeded generator draws ``psi = min(max_samples, n)``
+  distinct positions of the series, which are joined to the rows at those
+  positions. Trees are drawn independently of each other.
 * Fitting (``groupBy(series).applyInPandas``). One call grows all trees of a
-  series from its pool, which holds at most ``n_trees * max_samples`` rows.
+  series from their ``n_trees * max_samples`` rows at most.
 * Scoring (``cogroup``). Rows are grouped by (series, position chunk) and
   meet a copy of their series' forest, so a very long series is scored by
   many tasks; the forest is copied once per chunk, not per row.
@@ -32,14 +28,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesguard.functions.columns import flag, uniform
+from seriesguard.functions.columns import flag
 from seriesguard.session import ship_package
-from seriesguard.spec import DEFAULTS, KEY, POS, TS, VALUE
+from seriesguard.spec import DEFAULTS, KEY, POS, VALUE
 
 EULER_GAMMA = 0.5772156649
 N_TREES = 100
 MAX_SAMPLES = 256
 SCORE_CHUNK_ROWS = 1 << 20
+SCORE_BINS = 1 << 14
 FEATURES = ("f_temperature", "f_rate")
 
 FOREST_SCHEMA = T.StructType(
@@ -146,10 +143,10 @@ def depth_limit(psi: int) -> int:
 def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     key = pdf[KEY].iloc[0]
     psi = int(pdf["_psi"].iloc[0])
-    pdf = pdf.sort_values(["_tree", "_rank"])
+    pdf = pdf.sort_values(["_tree", POS])
     trees = pdf["_tree"].drop_duplicates().to_numpy()
     x = pdf[list(FEATURES)].to_numpy(dtype=float).reshape(len(trees), psi, len(FEATURES))
-    rng = np.random.default_rng(int(pdf["_tree_seed"].iloc[0]))
+    rng = np.random.default_rng([int(pdf["_seed"].iloc[0]), 1])
     grown = grow_forest(x, rng, depth_limit(psi))
     return pd.DataFrame(
         {
@@ -181,54 +178,40 @@ def spread(df: DataFrame, *cols) -> DataFrame:
     return df.withColumn(SPREAD, F.xxhash64(*cols)).repartition(n, SPREAD)
 
 
-def forest_pool(features: DataFrame, keys=KEY, ts: str = TS, n_trees: int = N_TREES,
-                max_samples: int = MAX_SAMPLES, seed: int = DEFAULTS.seed) -> DataFrame:
-    """The training rows of every tree: (series, tree) with the features."""
-    pool_size = n_trees * max_samples
-    draw = uniform(F.lit(seed), F.lit("forest-pool"), F.col(keys), F.unix_micros(ts))
-    # Draws are uniform, so the pool_size lowest of n lie below pool_size/n;
-    # keeping draws below four times that level first bounds the rows that
-    # reach the per-series ranking by about 4 * pool_size, whatever n is.
-    sizes = features.groupBy(keys).agg(F.count(F.lit(1)).alias("_n"))
-    level = F.least(F.lit(1.0), F.lit(4.0 * pool_size) / F.col("_n"))
-    by_draw = Window.partitionBy(keys).orderBy("_draw", ts)
-    pooled = (
-        features.select(keys, ts, *FEATURES, draw.alias("_draw"))
-        .join(sizes, on=keys, how="inner")
-        .where(F.col("_draw") < level)
-        .withColumn("_rank", F.row_number().over(by_draw) - 1)
-        .where(F.col("_rank") < F.lit(pool_size))
-    )
-    m = F.max("_rank").over(Window.partitionBy(keys)) + 1
-    sized = pooled.withColumn("_m", m).withColumn("_psi", F.least(F.col("_m"), F.lit(max_samples)))
-    # Lay the trees' slots 0 .. n_trees*psi - 1 over the pool cyclically: slot
-    # p holds pool rank p mod m and belongs to tree p div psi. Rank r fills
-    # the slots r, r + m, r + 2m, ... below n_trees*psi.
-    slots = F.lit(n_trees) * F.col("_psi")
-    copies = F.floor((slots - 1 - F.col("_rank")) / F.col("_m")) + 1
-    copy = F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1))
-    tree = F.floor((F.col("_rank") + F.col("_copy") * F.col("_m")) / F.col("_psi")).cast("int")
-    return (
-        sized.where(F.col("_rank") < slots)
-        .select("*", copy.alias("_copy"))
-        .withColumn("_tree", tree)
-        .withColumn(
-            "_tree_seed",
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest-tree"), F.col(keys), F.col("_tree")), 1),
-        )
-        .drop("_copy")
+def tree_rows(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+              seed: int = DEFAULTS.seed) -> DataFrame:
+    """The training rows of every tree: (series, ``_tree``, ``pos``) with the features.
+
+    ``features`` has every position of a series from 0 on once.
+    """
+    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest"), F.col(keys)), 1)
+    sizes = features.groupBy(keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_seed", own_seed)
+
+    def draw(batches):
+        for batch in batches:
+            for key, n, series_seed in batch.itertuples(index=False):
+                rng = np.random.default_rng(series_seed)
+                psi = min(max_samples, n)
+                drawn = [rng.choice(n, psi, replace=False, shuffle=False) for _ in range(n_trees)]
+                yield pd.DataFrame(
+                    {keys: key, POS: np.concatenate(drawn), "_tree": np.repeat(np.arange(n_trees), psi),
+                     "_psi": psi, "_seed": series_seed}
+                )
+
+    kind = features.schema[keys].dataType.simpleString()
+    drawn = spread(sizes, keys).select(keys, "_n", "_seed").mapInPandas(
+        draw, f"{keys} {kind}, {POS} long, _tree int, _psi int, _seed long"
     )
+    return drawn.join(features.select(keys, POS, *FEATURES), on=[keys, POS])
 
 
-def fit_forest(features: DataFrame, keys=KEY, ts: str = TS, n_trees: int = N_TREES,
-               max_samples: int = MAX_SAMPLES, seed: int = DEFAULTS.seed) -> DataFrame:
+def fit_forest(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+               seed: int = DEFAULTS.seed) -> DataFrame:
     """One row per (series, tree) holding the tree as node arrays: split
     feature (-1 at a leaf), cut, children, and the path length at leaves."""
     ship_package(features.sparkSession)
-    pool = forest_pool(features, keys, ts, n_trees, max_samples, seed)
-    cols = [keys, "_tree", "_rank", "_psi", "_tree_seed", *FEATURES]
     return (
-        spread(pool.select(*cols), keys)
+        spread(tree_rows(features, keys, n_trees, max_samples, seed), keys)
         .groupBy(SPREAD, keys)
         .applyInPandas(_fit_series, FOREST_SCHEMA)
     )
@@ -337,8 +320,32 @@ def score_forest(rows: DataFrame, forest: DataFrame, keys=KEY, pos: str = POS,
 
 def isolation_cut(scored: DataFrame, keys=KEY, contamination: float = DEFAULTS.contamination) -> DataFrame:
     """Per series, the (1 - contamination)-quantile of the scores, linear
-    interpolation at position q*(n-1)."""
-    return scored.groupBy(keys).agg(F.percentile("iso_score", 1.0 - contamination).alias("iso_cut"))
+    interpolation at position q*(n-1).
+
+    Scores are counted in narrow bins first; only those in the one or two bins
+    that hold the wanted ranks are ordered, so no task holds a series' scores.
+    """
+    in_bin = F.floor(F.col("iso_score") * F.lit(SCORE_BINS))
+    bins = scored.groupBy(keys, in_bin.alias("_bin")).agg(F.count(F.lit(1)).alias("_in_bin"))
+    series = Window.partitionBy(keys)
+    upto = F.sum("_in_bin").over(series.orderBy("_bin"))
+    at = F.lit(1.0 - contamination) * (F.sum("_in_bin").over(series) - 1)
+    ranked = bins.select(keys, "_bin", (upto - F.col("_in_bin")).alias("_before"), upto.alias("_upto"), at.alias("_at"))
+    low, high = F.floor("_at"), F.ceil("_at")
+    wanted = ranked.where((F.col("_before") <= high) & (low < F.col("_upto")))
+    values = (
+        scored.select(keys, "iso_score", in_bin.alias("_bin")).join(wanted, on=[keys, "_bin"])
+        .groupBy(keys, "_bin", "_before", "_at", "iso_score").agg(F.count(F.lit(1)).alias("_same"))
+    )
+    last = F.col("_before") + F.sum("_same").over(Window.partitionBy(keys, "_bin").orderBy("iso_score"))
+    placed = values.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_same"))
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_first") <= rank) & (rank < F.col("_last")), F.col("iso_score")))
+
+    ends = placed.groupBy(keys, "_at").agg(value_at(low).alias("_low"), value_at(high).alias("_high"))
+    between = (F.col("_at") - low) * (F.col("_high") - F.col("_low"))
+    return ends.select(keys, (F.col("_low") + between).alias("iso_cut"))
 
 
 def isolation_outliers(scored: DataFrame, keys=KEY, contamination: float = DEFAULTS.contamination) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesguard.operators import forest as iso
 from seriesguard.operators.detectors import hourly_zscore
-from seriesguard.operators.stats import resample_mean
+from seriesguard.operators.stats import iqr_fences, resample_mean
 from seriesguard.plans.scoring import rule_votes, score_series
 from seriesguard.session import new_location
 from seriesguard.spec import DEFAULTS, DETECTORS, KEY, RULE_DETECTORS, TS, VALUE, Params
@@ -40,7 +40,7 @@ def isolation_scored(scored: DataFrame, params: Params = DEFAULTS, n_trees: int
     """``scored`` plus ``iso_score``: a forest per series fitted on the
     series' own feature rows and applied to every row."""
     feats = iso.forest_features(scored)
-    forest = iso.fit_forest(feats.select(KEY, TS, *iso.FEATURES), KEY, TS, n_trees, max_samples, params.seed)
+    forest = iso.fit_forest(feats, KEY, n_trees, max_samples, params.seed)
     return iso.score_forest(feats, forest).drop(*iso.FEATURES)
 
 
@@ -226,45 +226,36 @@ def station_scorecard(scored_with_stats: DataFrame, hourly: DataFrame, high: int
 
 @dataclass
 class DetectionRun:
-    """What one detection run delivers."""
+    """What one detection run delivers: the report, and tables by name."""
 
     voted: DataFrame
     report: DataFrame
-    out_of_range: DataFrame
-    method_counts: DataFrame
-    consensus: DataFrame
-    largest_jumps: DataFrame
-    charts: dict
+    tables: dict[str, DataFrame]
 
 
-def run_detection(spark: SparkSession, clean: DataFrame, report_location: str | None = None,
-                  params: Params = DEFAULTS) -> DetectionRun:
-    """Validate, score, vote, write the report and build every chart table."""
-    from seriesguard.operators.stats import iqr_fences
+def run_detection(clean: DataFrame, location: str | None = None, params: Params = DEFAULTS) -> DetectionRun:
+    """Validate, score and vote, and build the report, the counts and every chart table.
 
+    With a ``location``, the report is written there as CSV under ``report``,
+    and each table as Parquet under its name.
+    """
     voted = detect(clean, params)
     report = anomaly_report(voted, params.report_min_votes)
-    if report_location:
-        write_report(report, report_location)
-    hourly = hourly_scored(clean, params)
-    charts = {
-        "band": band_timeline(voted, params.roll_k),
-        "votes": vote_timeline(voted),
-        "histogram": value_histogram(clean, iqr_fences(clean), params.hist_bins),
-        "jumps": jump_timeline(voted),
-        "methods": method_counts(voted),
-        "raw_vs_hourly": raw_vs_hourly(clean, hourly),
+    tables = {
+        "out_of_range": voted.groupBy(KEY).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("valid")).alias("n_invalid")
+        ),
+        "method_counts": method_counts(voted),
+        "consensus_counts": consensus_counts(voted, params.high_votes),
+        "largest_jumps": largest_jumps(voted, params.top_jumps),
+        "band_timeline": band_timeline(voted, params.roll_k),
+        "vote_timeline": vote_timeline(voted),
+        "value_histogram": value_histogram(clean, iqr_fences(clean), params.hist_bins),
+        "jump_timeline": jump_timeline(voted),
+        "raw_vs_hourly": raw_vs_hourly(clean, hourly_scored(clean, params)),
     }
-    out_of_range = voted.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(~F.col("valid")).alias("n_invalid")
-    )
-    return DetectionRun(
-        voted=voted,
-        report=report,
-        out_of_range=out_of_range,
-        method_counts=charts["methods"],
-        consensus=consensus_counts(voted, params.high_votes),
-        largest_jumps=largest_jumps(voted, params.top_jumps),
-        charts=charts,
-    )
-
+    if location:
+        write_report(report, f"{location}/report")
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{location}/{name}")
+    return DetectionRun(voted, report, tables)

@@ -80,3 +80,19 @@ def test_detection_input_prefers_object_store_then_history(spark, small_tables):
     files.write_csv(spark.read.parquet(f"{small_tables}/readings.parquet"), files.object_uri(bucket, key, "file"))
     stored = jobs.detection_input(spark, small_tables, bucket=bucket, key=key, scheme="file")
     assert stored.exceptAll(history).count() == 0 and history.exceptAll(stored).count() == 0
+
+
+def test_detection_run_delivers_its_report_and_tables(spark, small_tables):
+    from seriesguard.session import new_location
+
+    location = new_location(spark, "detection")
+    run = detection.run_detection(jobs.clean_series(spark, small_tables), location)
+    lines = [r.value for r in spark.read.text(f"{location}/report").collect()]
+    assert lines[0] == ",".join(detection.REPORT_COLUMNS)
+    rows = [line.split(",") for line in lines if line != lines[0]]
+    assert len(rows) == run.report.count()
+    assert all(r[1].endswith("+00:00") for r in rows)
+    assert len(run.tables) == 9
+    for name, built in run.tables.items():
+        stored = spark.read.parquet(f"{location}/{name}")
+        assert stored.columns == built.columns and stored.count() == built.count() > 0

@@ -10,7 +10,7 @@ from seriesguard.operators import forest
 def scored(spark, values, **kw):
     s = series(spark, values)
     feats = forest.forest_features(s.withColumn("rate", F.col("temperature") - F.lit(0.0)))
-    fitted = forest.fit_forest(feats.select("station_id", "ts", *forest.FEATURES), **kw)
+    fitted = forest.fit_forest(feats, **kw)
     return forest.score_forest(feats.select("station_id", "ts", "pos", *forest.FEATURES), fitted)
 
 
@@ -62,18 +62,23 @@ def test_one_row_series_scores_half(spark):
     assert out[0].iso_score == 0.5
 
 
-def test_pool_trees_hold_distinct_rows(spark, small_tables):
-    from seriesguard.operators.cleaning import clean_readings
-    from seriesguard.operators.detectors import step_change
+def test_each_tree_draws_its_own_distinct_rows(spark):
+    feats = forest.forest_features(series(spark, [float(i) for i in range(512)]).withColumn("rate", F.lit(0.0)))
+    rows = forest.tree_rows(feats).groupBy("_tree").agg(F.sort_array(F.collect_list("pos")).alias("pos")).collect()
+    samples = {tuple(r.pos) for r in rows}
+    assert len(rows) == len(samples) == 100
+    assert all(len(set(s)) == len(s) == 256 for s in samples)
 
-    feats = forest.forest_features(step_change(clean_readings(spark.read.parquet(f"{small_tables}/readings.parquet"))))
-    pool = forest.forest_pool(feats)
-    per_tree = pool.groupBy("station_id", "_tree").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("ts").alias("nd"), F.first("_psi").alias("psi")
-    )
-    assert per_tree.where((F.col("n") != F.col("nd")) | (F.col("n") != F.col("psi"))).count() == 0
-    trees = per_tree.groupBy("station_id").count()
-    assert trees.where(F.col("count") != forest.N_TREES).count() == 0
+
+def test_cut_is_the_interpolated_quantile(spark):
+    rng = np.random.default_rng(4)
+    groups = {"one": [0.5], "two": [0.25, 0.75], "same": [0.4] * 60, "ties": [0.1] * 50 + [0.9] * 2,
+              "wide": rng.random(700).tolist(), "narrow": (0.5 + rng.random(333) * 1e-6).tolist()}
+    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "station_id string, iso_score double")
+    cuts = {r.station_id: r.iso_cut for r in forest.isolation_cut(rows).collect()}
+    assert cuts.keys() == groups.keys()
+    for key, values in groups.items():
+        assert np.isclose(cuts[key], np.quantile(values, 0.98), rtol=0, atol=1e-12), key
 
 
 def test_vectorized_paths_equal_tree_by_tree_walk():
