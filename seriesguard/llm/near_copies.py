@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from seriesguard.llm.box_tree import candidate_pairs
 from seriesguard.llm.common import WORD, settled, table, utf8
 from seriesguard.llm.components import components
-from seriesguard.llm.shingles import U64, count_vector, mix, shingle_sets, signatures, similar
+from seriesguard.llm.shingles import U64, count_vector, mix, odd_groups, shingle_sets, signatures, similar
 from seriesguard.session import ship_package
 
 COUNT_GROUPS = 32
@@ -42,22 +42,23 @@ def _texts_at_once(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``docs`` (``doc_id``, ``bytes``) with the set's name ``v``, its size, signatures and counts."""
 
-    @F.arrow_udf("struct<v:long,n:long,marks:array<long>,counts:array<int>>")
+    @F.arrow_udf("struct<v:long,n:long,marks:array<long>,counts:array<int>,odd:array<long>>")
     def describe(column: pa.Array) -> pa.Array:
-        names, sizes, marks, counts = [], [], [], []
+        names, sizes, marks, counts, odd = [], [], [], [], []
         for members in _texts_at_once(column, width):
             names.append(int(mix(np.array([mix(members).sum(dtype=U64) + U64(len(members))], U64)).view(np.int64)[0]))
             sizes.append(len(members))
             marks.append(signatures(members, percent).view(np.int64))
             counts.append(count_vector(members, COUNT_GROUPS).astype(np.int32))
+            odd.append(odd_groups(members))
 
         def lists(rows: list[np.ndarray], kind: type) -> pa.Array:
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, kind), *rows])))
 
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), lists(marks, np.int64), lists(counts, np.int32)],
-            names=["v", "n", "marks", "counts"],
+            [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), lists(marks, np.int64), lists(counts, np.int32), lists(odd, np.int64)],
+            names=["v", "n", "marks", "counts", "odd"],
         )
 
     return docs.withColumn("set", describe("bytes"))
@@ -66,7 +67,8 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set names whose texts are alike.
 
-    ``sets`` has ``v``, ``counts`` and the key ``of_text`` of one of its texts.
+    Counts bound the common members from above and ``odd`` the differing ones from
+    below, so few texts of unlike pairs are read. ``sets`` has ``v``, both of these and the key ``of_text`` of one of its texts.
     """
 
     @F.arrow_udf("boolean")
@@ -77,12 +79,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         )
 
     def end(name: str) -> DataFrame:
-        return sets.select(F.col("v").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("counts", "n", "of_text")))
+        return sets.select(F.col("v").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("counts", "odd", "n", "of_text")))
 
     common = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+    differing = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     near = settled(
         pairs.join(end("a"), "a").join(end("b"), "b")
         .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b")))
+        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
         .select("a", "b", "of_text_a", "of_text_b")
     )
     wanted = near.select(F.col("of_text_a").alias("of_text")).union(near.select("of_text_b")).distinct()
@@ -137,7 +141,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     described = settled(_described(keyed, width, percent).select("doc_id", "of_text", "set.*"))
     sets = settled(
         described.where("n > 0").groupBy("v")
-        .agg(F.min(F.struct("of_text", "n", "counts", "marks")).alias("first"))
+        .agg(F.min(F.struct("of_text", "n", "counts", "odd", "marks")).alias("first"))
         .select("v", "first.*")
     )
     marks = sets.select("v", F.explode("marks").alias("mark"))

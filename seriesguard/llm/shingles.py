@@ -134,6 +134,15 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, U64)
 
 
+def odd_groups(members: np.ndarray, groups: int = 2048) -> np.ndarray:
+    """Which of ``groups`` groups have an odd number of members, as bits in 64-bit numbers.
+
+    Two sets differ in at least as many members as these bits differ.
+    """
+    counts = np.bincount((members % U64(groups)).astype(np.int64), minlength=groups)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def count_vector(members: np.ndarray, groups: int) -> np.ndarray:
     """How many members fall into each of ``groups`` groups."""
     return np.bincount((members % U64(groups)).astype(np.int64), minlength=groups)
