@@ -22,15 +22,16 @@ def _packed(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return order
 
 
-def candidate_pairs(points: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+def candidate_pairs(points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
     """Pairs of rows with different labels that may reach ``percent`` % similarity.
 
-    ``points`` has a row of group counts for each set, whose sum is its size.
-    Every pair that does reach it is returned.
+    ``points`` has a row of group counts for each set, whose sum is its size, and
+    ``odd`` a row of parity bits, of which two sets differ in no more than in
+    members. Every pair that does reach the similarity is returned.
     """
     sizes = points.sum(axis=1)
     order = _packed(points, sizes)
-    points, sizes, labels = points[order], sizes[order], labels[order]
+    points, odd, sizes, labels = points[order], odd[order], sizes[order], labels[order]
     starts = np.arange(0, len(points), LEAF)
     levels = [(np.maximum.reduceat(points, starts), np.minimum.reduceat(sizes, starts))]
     while len(levels[-1][0]) > 1:
@@ -54,6 +55,8 @@ def candidate_pairs(points: np.ndarray, labels: np.ndarray, percent: int) -> np.
             common = np.minimum(points[mine][:, None], points[theirs][None]).sum(axis=2)
             near = (100 + percent) * common >= percent * (sizes[mine][:, None] + sizes[theirs][None])
             near &= (labels[mine][:, None] != labels[theirs][None]) & (mine[:, None] < theirs[None])
-            a, b = np.nonzero(near)
-            found.append(np.column_stack([order[mine[a]], order[theirs[b]]]))
+            a, b = (side[i] for side, i in zip((mine, theirs), np.nonzero(near)))
+            differing = np.bitwise_count(odd[a] ^ odd[b]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differing <= (100 - percent) * (sizes[a] + sizes[b])
+            found.append(np.column_stack([order[a[near]], order[b[near]]]))
     return np.concatenate(found) if found else np.zeros((0, 2), np.int64)

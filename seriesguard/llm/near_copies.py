@@ -9,7 +9,7 @@
    each member.
 4. In blocks that aren't connected yet, sets are points of n-gram counts in a
    packed R-tree (see ``box_tree``), which rules out pairs by the sum of their
-   smaller counts. The pairs that survive are compared.
+   smaller counts, then by parity bits. The pairs that survive are compared.
 
 So no group is expanded into all pairs, and every pair that isn't compared is
 either unlike or already connected. All comparisons are of whole texts.
@@ -104,7 +104,8 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
 
         def pairs(rows: list[tuple]) -> pa.RecordBatch:
             names, labels = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-            found = candidate_pairs(np.array([r[3] for r in rows], np.int64), labels, percent)
+            counts, odd = np.array([r[3] for r in rows], np.int64), np.array([r[4] for r in rows]).view(np.uint64)
+            found = candidate_pairs(counts, odd, labels, percent)
             return pa.RecordBatch.from_arrays([pa.array(names[found[:, i]], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
@@ -117,9 +118,14 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
             yield pairs(rest)
 
     labelled = blocks.join(groups, "v", "left").select("mark", "v", F.coalesce("component", "v").alias("component"))
-    split = labelled.groupBy("mark").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    rows = labelled.join(split.select("mark"), "mark").join(sets.select("v", "counts"), "v")
-    in_blocks = rows.select("mark", "v", "component", "counts").repartition("mark").sortWithinPartitions("mark")
+    split = labelled.groupBy("mark").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"),
+        F.count("v").alias("size"), F.bit_xor(F.xxhash64("v")).alias("sets"),
+    ).where("x <> y")
+    # Like sets share many signatures, so many blocks hold the same sets; one of each is enough.
+    unlike = split.groupBy("x", "y", "size", "sets").agg(F.min("mark").alias("mark"))
+    rows = labelled.join(unlike.select("mark"), "mark").join(sets.select("v", "counts", "odd"), "v")
+    in_blocks = rows.select("mark", "v", "component", "counts", "odd").repartition("mark").sortWithinPartitions("mark")
     found = in_blocks.mapInArrow(search, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -91,10 +91,12 @@ def test_similar_sets_share_a_signature():
 def test_tree_keeps_every_possible_pair():
     rng = np.random.default_rng(2)
     points, labels = rng.poisson(rng.uniform(1, 9, (300, 1)), (300, 8)), rng.integers(0, 200, 300)
-    sizes, found = points.sum(axis=1), {frozenset(p) for p in candidate_pairs(points, labels, 80).tolist()}
+    odd = rng.integers(0, 2**64, (300, 2), np.uint64) & rng.integers(0, 2**64, (300, 2), np.uint64)
+    sizes, found = points.sum(axis=1), {frozenset(p) for p in candidate_pairs(points, odd, labels, 80).tolist()}
     for i in range(300):
         for j in range(i):
             possible = 180 * np.minimum(points[i], points[j]).sum() >= 80 * (sizes[i] + sizes[j])
+            possible &= 180 * int(np.bitwise_count(odd[i] ^ odd[j]).sum()) <= 20 * (sizes[i] + sizes[j])
             assert (frozenset((i, j)) in found) == (possible and labels[i] != labels[j])
 
 
