@@ -22,14 +22,40 @@ def _packed(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return order
 
 
-def candidate_pairs(points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+def _forest(found: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The rows (two ends and their distance) that connect the same labels with the fewest, closest pairs."""
+    found = found[np.argsort(found[:, 2], kind="stable")]
+    ends = np.unique(labels, return_inverse=True)[1][found[:, :2]]
+    _, closest = np.unique(ends.min(axis=1) * len(labels) + ends.max(axis=1), return_index=True)
+    closest.sort()
+    above = list(range(len(labels)))
+
+    def top(x: int) -> int:
+        while above[x] != x:
+            above[x] = x = above[above[x]]
+        return x
+
+    kept = []
+    for row, (a, b) in zip(closest.tolist(), ends[closest].tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            above[a] = b
+            kept.append(row)
+    return found[kept]
+
+
+def candidate_pairs(
+    points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int, closest: bool = False
+) -> np.ndarray:
     """Pairs of rows with different labels that may reach ``percent`` % similarity.
 
     ``points`` has a row of group counts for each set, whose sum is its size, and
     ``odd`` a row of parity bits, of which two sets differ in no more than in
-    members. Every pair that does reach the similarity is returned.
+    members. Every pair that does reach the similarity is returned; with
+    ``closest``, only the closest ones that connect the same labels, which are
+    fewer than the labels.
     """
-    sizes = points.sum(axis=1)
+    given, sizes = labels, points.sum(axis=1)
     order = _packed(points, sizes)
     points, odd, sizes, labels = points[order], odd[order], sizes[order], labels[order]
     starts = np.arange(0, len(points), LEAF)
@@ -38,7 +64,7 @@ def candidate_pairs(points: np.ndarray, odd: np.ndarray, labels: np.ndarray, per
         top, least = levels[-1]
         at = np.arange(0, len(top), LEAF)
         levels.append((np.maximum.reduceat(top, at), np.minimum.reduceat(least, at)))
-    found = []
+    found = [np.zeros((0, 3), np.int64)]
     for leaf in range(len(starts)):
         corner, smallest = levels[0][0][leaf], levels[0][1][leaf]
         nodes = np.arange(len(levels[-1][0]))
@@ -57,6 +83,9 @@ def candidate_pairs(points: np.ndarray, odd: np.ndarray, labels: np.ndarray, per
             near &= (labels[mine][:, None] != labels[theirs][None]) & (mine[:, None] < theirs[None])
             a, b = (side[i] for side, i in zip((mine, theirs), np.nonzero(near)))
             differing = np.bitwise_count(odd[a] ^ odd[b]).sum(axis=1, dtype=np.int64)
-            near = (100 + percent) * differing <= (100 - percent) * (sizes[a] + sizes[b])
-            found.append(np.column_stack([order[a[near]], order[b[near]]]))
-    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+            both = sizes[a] + sizes[b]
+            near = (100 + percent) * differing <= (100 - percent) * both
+            found.append(np.column_stack([order[a], order[b], (differing << 20) // np.maximum(both, 1)])[near])
+        if closest:
+            found = [_forest(np.concatenate(found), given)]
+    return np.concatenate(found)[:, :2]

@@ -9,7 +9,9 @@
    each member.
 4. In blocks that aren't connected yet, sets are points of n-gram counts in a
    packed R-tree (see ``box_tree``), which rules out pairs by the sum of their
-   smaller counts, then by parity bits. The pairs that survive are compared.
+   smaller counts, then by parity bits. First only the closest pairs that would
+   connect a block's groups are compared, then all that survive between groups
+   which are still apart.
 
 So no group is expanded into all pairs, and every pair that isn't compared is
 either unlike or already connected. All comparisons are of whole texts.
@@ -31,6 +33,7 @@ from seriesguard.llm.shingles import U64, count_vector, mix, odd_groups, shingle
 from seriesguard.session import ship_package
 
 COUNT_GROUPS = 32
+BROADCAST_KEYS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
 def _texts_at_once(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -89,15 +92,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
         .select("a", "b", "of_text_a", "of_text_b")
     )
-    wanted = near.select(F.col("of_text_a").alias("of_text")).union(near.select("of_text_b")).distinct()
+    wanted = settled(near.select(F.col("of_text_a").alias("of_text")).union(near.select("of_text_b")).distinct())
+    if wanted.count() <= BROADCAST_KEYS:  # then the other texts aren't shuffled
+        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, "of_text", "left_semi").dropDuplicates(["of_text"])
     left, right = (texts.select(F.col("of_text").alias(f"of_text_{s}"), F.col("bytes").alias(f"bytes_{s}")) for s in "ab")
     both = near.join(left, "of_text_a").join(right, "of_text_b")
     return both.where(alike("bytes_a", "bytes_b")).select("a", "b")
 
 
-def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a block that may be alike and aren't in one group yet."""
+def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of a block that may be alike and aren't in one group yet: all, or the ``closest`` that connect the groups."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[tuple] = []
@@ -105,7 +110,7 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         def pairs(rows: list[tuple]) -> pa.RecordBatch:
             names, labels = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
             counts, odd = np.array([r[3] for r in rows], np.int64), np.array([r[4] for r in rows]).view(np.uint64)
-            found = candidate_pairs(counts, odd, labels, percent)
+            found = candidate_pairs(counts, odd, labels, percent, closest)
             return pa.RecordBatch.from_arrays([pa.array(names[found[:, i]], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
@@ -158,9 +163,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     texts = keyed.select("of_text", "bytes")
     links = settled(_verified(stars, sets, texts, width, percent))
     groups = components(links)
-    more = settled(_verified(_unconnected(blocks.select("mark", "v"), groups, sets, percent), sets, texts, width, percent))
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    for closest in (True, False):
+        pairs = _unconnected(blocks.select("mark", "v"), groups, sets, percent, closest)
+        more = settled(_verified(pairs, sets, texts, width, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
     named = described.join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
     least = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select(

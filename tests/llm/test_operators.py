@@ -99,6 +99,17 @@ def test_tree_keeps_every_possible_pair():
             possible &= 180 * int(np.bitwise_count(odd[i] ^ odd[j]).sum()) <= 20 * (sizes[i] + sizes[j])
             assert (frozenset((i, j)) in found) == (possible and labels[i] != labels[j])
 
+    def grouped(pairs):
+        group = {x: {x} for x in labels.tolist()}
+        for i, j in pairs:
+            joined = group[labels[i]] | group[labels[j]]
+            group |= dict.fromkeys(joined, joined)
+        return group
+
+    few = candidate_pairs(points, odd, labels, 80, closest=True).tolist()
+    assert {frozenset(p) for p in few} <= found and len(few) < len(set(labels.tolist()))
+    assert grouped(few) == grouped(map(tuple, found))
+
 
 def test_mix_meets_targets(odd_documents, no_documents):
     rows = mixing.mix(odd_documents, ["doc_id", "source"]).select("row.*", "size", "source_size", "target", "taken").collect()
