@@ -87,8 +87,11 @@ def read_csv(spark: SparkSession, location: str, schema=READINGS_SCHEMA) -> Data
     """Read CSV files with a header under a declared schema, matching columns
     by header name: columns of the files that the schema lacks are ignored,
     and schema columns the files lack are NULL. Values are read as text and
-    cast to the declared types; text that is not a value becomes NULL."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(location)
+    cast to the declared types; text that is not a value becomes NULL. All files
+    must have the columns in the same order: reading a file with another header
+    fails instead of mixing up its columns."""
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(location).schema
+    raw = spark.read.options(**CSV_READ_OPTIONS, enforceSchema="false").schema(header).csv(location)
     present = set(raw.columns)
     cols = [
         (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(

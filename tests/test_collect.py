@@ -100,6 +100,14 @@ def test_csv_round_trip_keeps_text_and_values(spark):
     assert narrow.where(F.col("extra").isNotNull()).count() == 0
 
 
+def test_csv_files_with_another_column_order_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("station_id,temperature,humidity\nS1,20.5,60\n")
+    assert files.read_csv(spark, str(tmp_path)).select("temperature", "humidity").first()[:] == (20.5, 60.0)
+    (tmp_path / "b.csv").write_text("station_id,humidity,temperature\nS1,60,20.5\n")
+    with pytest.raises(Exception, match="header"):
+        files.read_csv(spark, str(tmp_path)).collect()
+
+
 def test_endpoint_source_reads_one_pull_per_station(spark, tmp_path):
     from seriesguard.sources.endpoint_source import read_endpoint
 
@@ -148,6 +156,20 @@ def test_collector_can_run_again_on_one_history(spark, tmp_path):
     assert run.summary.select("n_stored", "n_appended", "n_history").first()[:] == (5, 4, 9)
 
 
+def test_live_collection_reads_each_answer_once(spark, tmp_path):
+    from seriesguard.plans.collection import collect_live
+
+    # Saved bodies made up for the test stand in for the endpoint's answers.
+    body, location = tmp_path / "S1.json", str(tmp_path / "history")
+    body.write_text(minutes(0, 5))
+    run = collect_live(spark, f"file:{tmp_path}", ["S1", "S2"], location)
+    body.write_text(minutes(0, 9))
+    assert run.summary.select("n_appended", "n_history").first()[:] == (5, 5)
+    assert [r["station_id"] for r in run.skipped.collect()] == ["S2"]
+    run = collect_live(spark, f"file:{tmp_path}", ["S1"], location)
+    assert (run.added.count(), files.read_history(spark, location).count()) == (4, 9)
+
+
 def test_replacing_never_overwrites_a_location(spark, tmp_path):
     from seriesguard.plans.collection import run_collector
 
