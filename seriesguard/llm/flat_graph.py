@@ -50,7 +50,8 @@ def within(
 
     The search walks greedily from the medoid, and from the query's ``own``
     place if it is in the graph (else -1), keeping each query's best candidates;
-    then it goes on from everything found near the wanted range.
+    then it goes on from everything found near the wanted range. A query whose
+    best candidates are all there is in a dense group, and compared with all vectors.
     """
     sizes = np.array([len(x) for x in lists])
     starts, flat = np.cumsum(sizes) - sizes, np.concatenate(lists)
@@ -94,6 +95,8 @@ def within(
         both = np.concatenate([best[live], new[live]], axis=1)
         scores = np.where(both >= 0, score[live[:, None], both], -3.0)
         best[live] = np.take_along_axis(both, np.argsort(-scores, axis=1, kind="stable")[:, :BEAM], 1)
+    in_group = np.flatnonzero((np.where(best >= 0, score[rows[:, None], best], -3.0) >= least - MARGIN).all(axis=1))
+    score[in_group], done[in_group] = queries[in_group] @ vectors.T, True
     q, v = np.nonzero((score >= least - MARGIN) & ~done)
     while len(q):
         q, v = look(q, v)

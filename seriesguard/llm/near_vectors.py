@@ -1,7 +1,9 @@
 """Finds near copies among vectors with graphs over overlapping clusters.
 
-1. Sampled centres make cells. A vector has its home in the nearest cell and is
-   also in the next one. Cells are cut into shards of bounded size.
+1. Sampled centres make cells; centres that are near copies of each other make
+   one, so that a large group of copies isn't spread over cells. A vector has its
+   home in the nearest cell and is also in the next one. Cells are cut into shards
+   of bounded size.
 2. Each shard gets a robust-pruned graph (see ``flat_graph``). A vector's lists
    from its shards are united.
 3. Every vector is searched for in all shards of its two cells, over the united
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 
 from seriesguard.llm.common import seeded, settled, table
 from seriesguard.llm.components import components
-from seriesguard.llm.flat_graph import build, within
+from seriesguard.llm.flat_graph import MARGIN, build, within
 from seriesguard.session import ship_package
 
 MOST_CENTRES = 1024
-CELL, SHARD, ASKED = 1500, 2000, 4096  # vectors to a centre, at home in a shard, asked at once
+CELL, SHARD, ASKED = 1500, 4000, 4096  # vectors to a centre, in a shard, asked at once
 
 
 def unit_vector(vector: Column) -> Column:
@@ -95,18 +97,23 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
 def _links(sound: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
     """Rows (``row``, null, ``links``) that count, and (``row``, ``other``, null) that connect."""
+    # Below the threshold too: vectors around two such centres can still link in great number.
+    cell = _forest(*np.nonzero(centres @ centres.T >= least - MARGIN))[1]
+    by_cell = np.argsort(cell, kind="stable")
+    centres, starts = centres[by_cell], np.unique(cell[by_cell], return_index=True)[1]
 
     def cells_of(batches):
         for batch in batches:
             near = _matrix(batch["unit"]) @ centres.T if len(batch) else np.zeros((0, len(centres)))
+            near = np.maximum.reduceat(near, starts, axis=1)
             order = np.argsort(-near, axis=1, kind="stable")[:, :2]
             yield batch.assign(home=order[:, 0], next=order[:, -1])
 
     placed = settled(sound.mapInPandas(cells_of, "row long, unit array<double>, home long, next long"))
-    sizes = placed.groupBy(F.col("home").alias("cell")).agg(F.ceil(F.count(F.lit(1)) / SHARD).alias("shards"))
     in_cells = placed.select("row", "unit", "home", F.explode(F.array_distinct(F.array("home", "next"))).alias("cell"))
-    asked = in_cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / ASKED).alias("turns"))
-    both = in_cells.join(sizes.join(asked, "cell"), "cell")
+    size = F.count(F.lit(1))
+    sizes = in_cells.groupBy("cell").agg(F.ceil(size / SHARD).alias("shards"), F.ceil(size / ASKED).alias("turns"))
+    both = in_cells.join(sizes, "cell")
     draw = F.xxhash64("row")
     members = both.withColumn("shard", F.pmod(draw, "shards"))
 
@@ -133,12 +140,19 @@ def _links(sound: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
         place = np.where(names[place] == own, place, -1)
         for at in range(0, len(asks), 512):
             q, v = within(units, lists, queries[at : at + 512], place[at : at + 512], least)
-            a, b = own[at + q], names[v]
-            real = (a != b) & at_home[v]
-            counted, links = np.unique(a[real], return_counts=True)
-            out.append(pd.DataFrame({"row": counted, "other": None, "links": links}))
-            if real.any():
-                ends, roots = _forest(a[real], b[real])
+            real = (place[at + q] != v) & at_home[v]
+            q, v = q[real], v[real]
+            links = np.bincount(q)
+            counted = np.flatnonzero(links)
+            out.append(pd.DataFrame({"row": own[at + counted], "other": None, "links": links[counted]}))
+            if len(q):
+                # Each vector found connects to the first query that found it, and so do the others that did.
+                first = np.full(len(names), len(own))
+                np.minimum.at(first, v, q)
+                through = np.zeros((q.max() + 1, q.max() + 1), bool)
+                through[q, first[v]] = True
+                (a, b), reached = np.nonzero(through), np.unique(v)
+                ends, roots = _forest(own[at + np.concatenate([a, first[reached]])], np.concatenate([own[at + b], names[reached]]))
                 out.append(pd.DataFrame({"row": ends, "other": roots, "links": None}))
         return pd.concat(out, ignore_index=True).astype("Int64")
 

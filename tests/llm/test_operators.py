@@ -285,6 +285,14 @@ def test_near_vectors_find_their_links(spark):
     assert near_vectors.near_vectors(docs.limit(0)).count() == 0
 
 
+def test_near_vectors_find_the_links_of_a_large_group(spark):
+    rng = np.random.default_rng(6)
+    copies = rng.normal(0, 1, 16) + rng.normal(0, 0.1, (6000, 16))
+    docs = vectors(spark, [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([copies, rng.normal(0, 1, (1500, 16))]))])
+    found = near_vectors.near_vectors(docs)
+    assert near_vectors.recall(docs, found.where("vec_id < 6000")) >= 0.95
+
+
 def test_tables_keep_all_rows(spark, small_tables):
     docs = spark.read.parquet(os.path.join(small_tables, "documents.parquet"))
     for query in (sharding.shard_documents, mixing.mix_documents, toxicity.score_toxicity):
