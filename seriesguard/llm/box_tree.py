@@ -45,7 +45,8 @@ def _forest(found: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def candidate_pairs(
-    points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int, closest: bool = False
+    points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int, closest: bool = False,
+    sides: np.ndarray | None = None,
 ) -> np.ndarray:
     """Pairs of rows with different labels that may reach ``percent`` % similarity.
 
@@ -53,12 +54,18 @@ def candidate_pairs(
     ``odd`` a row of parity bits, of which two sets differ in no more than in
     members. Every pair that does reach the similarity is returned; with
     ``closest``, only the closest ones that connect the same labels, which are
-    fewer than the labels.
+    fewer than the labels. With ``sides``, rows of one side aren't compared.
     """
     given, sizes = labels, points.sum(axis=1)
-    order = _packed(points, sizes)
-    points, odd, sizes, labels = points[order], odd[order], sizes[order], labels[order]
+    if sides is None:
+        sides = np.arange(len(points))
+        order = _packed(points, sizes)
+    else:
+        parts = [np.flatnonzero(sides == s) for s in np.unique(sides)]
+        order = np.concatenate([np.zeros(0, np.int64), *(p[_packed(points[p], sizes[p])] for p in parts)])
+    points, odd, sizes, labels, sides = points[order], odd[order], sizes[order], labels[order], sides[order]
     starts = np.arange(0, len(points), LEAF)
+    ranges = [(np.minimum.reduceat(x, starts), np.maximum.reduceat(x, starts)) for x in (labels, sides)]
     levels = [(np.maximum.reduceat(points, starts), np.minimum.reduceat(sizes, starts))]
     while len(levels[-1][0]) > 1:
         top, least = levels[-1]
@@ -76,11 +83,14 @@ def candidate_pairs(
                 nodes = (nodes[:, None] * LEAF + np.arange(LEAF)).ravel()
                 nodes = nodes[nodes < len(levels[depth - 1][0])]
         mine = np.arange(leaf * LEAF, min(len(points), (leaf + 1) * LEAF))
+        for low, high in ranges:  # two leaves of one label, or of one side, have no pair
+            nodes = nodes[(low[nodes] != high[leaf]) | (high[nodes] != low[leaf])]
         for other in nodes[nodes >= leaf]:
             theirs = np.arange(other * LEAF, min(len(points), (other + 1) * LEAF))
             common = np.minimum(points[mine][:, None], points[theirs][None]).sum(axis=2)
             near = (100 + percent) * common >= percent * (sizes[mine][:, None] + sizes[theirs][None])
             near &= (labels[mine][:, None] != labels[theirs][None]) & (mine[:, None] < theirs[None])
+            near &= sides[mine][:, None] != sides[theirs][None]
             a, b = (side[i] for side, i in zip((mine, theirs), np.nonzero(near)))
             differing = np.bitwise_count(odd[a] ^ odd[b]).sum(axis=1, dtype=np.int64)
             both = sizes[a] + sizes[b]

@@ -11,7 +11,8 @@
    packed R-tree (see ``box_tree``), which rules out pairs by the sum of their
    smaller counts, then by parity bits. First only the closest pairs that would
    connect a block's groups are compared, then all that survive between groups
-   which are still apart.
+   which are still apart. Large blocks are cut into tiles, and each pair of tiles
+   is searched by itself; the largest group's tiles only meet those of the others.
 
 So no group is expanded into all pairs, and every pair that isn't compared is
 either unlike or already connected. All comparisons are of whole texts.
@@ -33,6 +34,7 @@ from seriesguard.llm.shingles import U64, count_vector, mix, odd_groups, shingle
 from seriesguard.session import ship_package
 
 COUNT_GROUPS = 32
+TILE = 2048  # sets of a block that are searched together with as many others
 BROADCAST_KEYS = 1_000_000  # keys of 8 bytes; more are joined by a shuffle
 
 
@@ -101,6 +103,32 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
     return both.where(alike("bytes_a", "bytes_b")).select("a", "b")
 
 
+def _tiles(labelled: DataFrame) -> DataFrame:
+    """The sets (``mark``, ``v``, ``component``) of blocks with several groups, once for each pair of tiles (``low``, ``high``) to search.
+
+    Two sets of a block that are in different groups share a pair of tiles. ``tile`` is the one a set is in.
+    """
+    by_group = labelled.groupBy("mark", "component").agg(F.count("v").alias("n"), F.bit_xor(F.xxhash64("v")).alias("sets"))
+    split = by_group.groupBy("mark").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"),
+        F.sum("n").alias("size"), F.bit_xor("sets").alias("sets"), F.max(F.struct("n", "component")).alias("largest"),
+    ).where("x <> y")
+    # Like sets share many signatures, so many blocks hold the same sets; one of each is enough.
+    unlike = split.groupBy("x", "y", "size", "sets").agg(F.min(F.struct("mark", "largest")).alias("one"))
+    cut = unlike.select(
+        "one.mark", F.col("one.largest.component").alias("largest"),
+        F.ceil(F.col("one.largest.n") / TILE).alias("in_largest"), F.ceil((F.col("size") - F.col("one.largest.n")) / TILE).alias("others"),
+    )
+    # Tiles from 0 hold the other groups' sets, those after them the largest group's.
+    largest, draw = F.col("component") == F.col("largest"), F.xxhash64("v", "mark")
+    tile = F.when(largest, F.col("others") + F.pmod(draw, "in_largest")).otherwise(F.pmod(draw, "others"))
+    met = F.col("others") + F.when(largest, 0).otherwise(F.col("in_largest"))
+    met_by = labelled.join(cut, "mark").select(
+        "mark", "v", "component", tile.alias("tile"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other")
+    )
+    return met_by.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other")
+
+
 def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of a block that may be alike and aren't in one group yet: all, or the ``closest`` that connect the groups."""
 
@@ -108,14 +136,15 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         rest: list[tuple] = []
 
         def pairs(rows: list[tuple]) -> pa.RecordBatch:
-            names, labels = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-            counts, odd = np.array([r[3] for r in rows], np.int64), np.array([r[4] for r in rows]).view(np.uint64)
-            found = candidate_pairs(counts, odd, labels, percent, closest)
+            tiles, names, labels = (np.array([r[i] for r in rows]) for i in (3, 4, 5))
+            counts, odd = np.array([r[6] for r in rows], np.int64), np.array([r[7] for r in rows]).view(np.uint64)
+            one = rows[0][1] == rows[0][2]
+            found = candidate_pairs(counts, odd, labels, percent, closest, None if one else tiles)
             return pa.RecordBatch.from_arrays([pa.array(names[found[:, i]], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if rest and rest[0][0] != row[0]:
+                if rest and rest[0][:3] != row[:3]:
                     yield pairs(rest)
                     rest = []
                 rest.append(row)
@@ -123,15 +152,10 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
             yield pairs(rest)
 
     labelled = blocks.join(groups, "v", "left").select("mark", "v", F.coalesce("component", "v").alias("component"))
-    split = labelled.groupBy("mark").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"),
-        F.count("v").alias("size"), F.bit_xor(F.xxhash64("v")).alias("sets"),
-    ).where("x <> y")
-    # Like sets share many signatures, so many blocks hold the same sets; one of each is enough.
-    unlike = split.groupBy("x", "y", "size", "sets").agg(F.min("mark").alias("mark"))
-    rows = labelled.join(unlike.select("mark"), "mark").join(sets.select("v", "counts", "odd"), "v")
-    in_blocks = rows.select("mark", "v", "component", "counts", "odd").repartition("mark").sortWithinPartitions("mark")
-    found = in_blocks.mapInArrow(search, "a long, b long")
+    keys = ["mark", "low", "high"]
+    rows = _tiles(labelled).join(sets.select("v", "counts", "odd"), "v")
+    in_tiles = rows.select(*keys, "tile", "v", "component", "counts", "odd").repartition(*keys).sortWithinPartitions(*keys)
+    found = in_tiles.mapInArrow(search, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

@@ -106,11 +106,25 @@ def test_tree_keeps_every_possible_pair():
             group |= dict.fromkeys(joined, joined)
         return group
 
+    across = candidate_pairs(points, odd, labels, 80, sides=np.arange(300) % 2).tolist()
+    assert {frozenset(p) for p in across} == {p for p in found if sum(p) % 2}
     few = candidate_pairs(points, odd, labels, 80, closest=True).tolist()
     assert {frozenset(p) for p in few} <= found and len(few) < len(set(labels.tolist()))
     assert grouped(few) == grouped(map(tuple, found))
 
 
+def test_large_blocks_are_searched_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE", 100)
+    groups = [0] * 1000 + [1] * 150 + list(range(2, 22))  # a large group, a smaller one and single sets in one block
+    rows = spark.createDataFrame([(7, v, g) for v, g in enumerate(groups)], "mark long, v long, component long")
+    tiles = {}
+    for r in near_copies._tiles(rows).collect():
+        tiles.setdefault((r["low"], r["high"]), []).append((r["v"], r["tile"]))
+    assert max(map(len, tiles.values())) < 300
+    met = {frozenset((a, b)) for (low, high), t in tiles.items() for a, x in t for b, y in t if a != b and (low == high or x != y)}
+    assert all(frozenset((a, b)) in met for a in range(1000, 1170) for b in range(a))
+
+
 def test_mix_meets_targets(odd_documents, no_documents):
     rows = mixing.mix(odd_documents, ["doc_id", "source"]).select("row.*", "size", "source_size", "target", "taken").collect()
     assert len(rows) == odd_documents.count()
