@@ -5,16 +5,21 @@ the recurrent model (see ``recurrent``); every other word is its token "rare",
 times the word's share of the rare words' counts. So each text, whatever its
 words, has a probability. Counts of rare words are joined to the texts that hold
 them and never gathered in one place.
+
+The recurrent weights are trained on all training documents, in rounds that take
+a share of them each: every task trains the shared weights on its own texts, and
+their mean by tokens is what the next round starts from.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +28,9 @@ from seriesguard.llm.recurrent import Recurrent
 from seriesguard.session import ship_package
 
 LEAST_SHARE = 2.0**-12  # of all tokens, for a word to be a token of the model
-TRAINING_TEXTS = 800  # documents that the recurrent weights are trained on; counts cover all
+ROUNDS = 4
+TRAINER = 1_000_000  # tokens for each task that trains, at least
+PIECE = 1024  # weights in a row
 END, RARE = 0, 1
 
 
@@ -40,6 +47,45 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "c"])
 
 
+def _trained(model: Recurrent, training: DataFrame, as_ids: Callable[[bytes], np.ndarray], rate: float, last: float) -> Recurrent:
+    """The mean, by tokens, of what ``model`` becomes in each partition of ``training``."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, tokens = Recurrent({k: v.copy() for k, v in model.p.items()}, model.width), 0
+        for whole in batches:
+            for at in range(0, whole.num_rows, 2048):
+                texts = [as_ids(t) for t in whole.slice(at, 2048)["bytes"].to_pylist()]
+                own.train(texts, rate, last)
+                tokens += sum(map(len, texts))
+        if tokens:
+            flat = np.concatenate([v.ravel() for v in own.p.values()]).astype(np.float32)
+            parts = [flat[at : at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+            n, task = len(parts), TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(n), pa.int64()), pa.array([task] * n, pa.int64()), pa.array([tokens] * n, pa.int64()), pa.array(parts, pa.binary())],
+                names=["piece", "task", "tokens", "weights"],
+            )
+
+    def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        tokens: Counter = Counter()
+        for batch in batches:
+            for piece, _, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                sums[piece] = sums.get(piece, 0.0) + n * np.frombuffer(weights, np.float32).astype(float)
+                tokens[piece] += n
+        parts = [(s / tokens[piece]).astype(np.float32).tobytes() for piece, s in sums.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(parts, pa.binary())], names=["piece", "weights"])
+
+    learned = training.mapInArrow(learn, "piece long, task long, tokens long, weights binary")
+    # In a fixed order, so that sums are repeatable.
+    means = learned.repartition("piece").sortWithinPartitions("piece", "task").mapInArrow(mean, "piece long, weights binary").collect()
+    if not means:
+        return model
+    flat = np.frombuffer(b"".join(bytes(r["weights"]) for r in sorted(means, key=lambda r: r["piece"])), np.float32)
+    ends = np.cumsum([v.size for v in model.p.values()])
+    return Recurrent({k: part.reshape(v.shape) for (k, v), part in zip(model.p.items(), np.split(flat, ends[:-1]))}, model.width)
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``, both log10 probabilities.
@@ -62,12 +108,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     rare_tokens, rare_words = tokens - known.sum(), distinct - (ends > 0) - len(words)
     known[RARE] = rare_tokens
     model = Recurrent.start((known + 0.5) / (known + 0.5).sum())
-    sample = training.orderBy(seeded(9, F.col("doc_id")), "doc_id").limit(TRAINING_TEXTS).select("bytes")
 
     def as_ids(text: bytes) -> np.ndarray:
         return np.array([*(ids.get(w, RARE) for w in text.lower().split()), END], np.int64)
 
-    model.train([as_ids(bytes(r["bytes"])) for r in sample.toLocalIterator()])
+    dealt = training.select("bytes", F.pmod(seeded(9, "doc_id", "bytes"), F.lit(ROUNDS)).alias("turn")).coalesce(max(1, tokens // TRAINER))
+    rates = np.linspace(0.01, 0.001, ROUNDS + 1).tolist()
+    for turn in range(ROUNDS):
+        model = _trained(model, dealt.where(F.col("turn") == turn).select("bytes"), as_ids, rates[turn], rates[turn + 1])
     # A rare word's share of the token "rare"; half a count is left for unseen words.
     of_rare = log10(rare_tokens + 0.5 * rare_words + 0.5)
     of_all = log10(tokens + 0.5 * (distinct + 1))

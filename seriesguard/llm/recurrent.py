@@ -91,8 +91,8 @@ class Recurrent:
                 found[at] += error @ p["to_word"][c].T
         return found
 
-    def train(self, texts: list[np.ndarray], rate: float = 0.01) -> None:
-        """One pass over ``texts``, each a row of token ids that ends in the end token 0."""
+    def train(self, texts: list[np.ndarray], rate: float = 0.01, last: float = 0.001) -> None:
+        """One pass over ``texts``, each a row of token ids that ends in the end token 0; the rate falls to ``last``."""
         if not texts:
             return
         line = np.concatenate([np.zeros(1, np.int64), *texts])
@@ -123,7 +123,7 @@ class Recurrent:
                 g_u = np.concatenate([g_keep, g_reset, g_new * reset], axis=1)
                 grads["back"] += old.T @ g_u
                 back = g * keep + g_u @ self.p["back"].T
-            scale = rate * (1 - 0.9 * turn / len(windows))
+            scale = rate + (last - rate) * turn / len(windows)
             for k, g in grads.items():
                 g /= streams * len(states)
                 first[k] += 0.1 * (g - first[k])

@@ -125,6 +125,14 @@ def test_large_blocks_are_searched_in_tiles(spark, monkeypatch):
     assert all(frozenset((a, b)) in met for a in range(1000, 1170) for b in range(a))
 
 
+def test_every_training_document_shapes_the_model(spark):
+    # Made-up texts: one long document alone has its words in a fixed order.
+    ordered = " ".join(f"c{i % 7}" for i in range(100_000))
+    rows = [(i, ordered if i == 1 else f"a{i % 5} b{i % 3}", "a") for i in range(4000)]
+    got = likelihood.score(documents(spark, rows), F.lit(False)).where("doc_id = 1").first()
+    assert got["score"] > 0.5 * got["base_score"]
+
+
 def test_mix_meets_targets(odd_documents, no_documents):
     rows = mixing.mix(odd_documents, ["doc_id", "source"]).select("row.*", "size", "source_size", "target", "taken").collect()
     assert len(rows) == odd_documents.count()
