@@ -60,15 +60,16 @@ def exact_copies(docs: DataFrame, **carried: Column) -> DataFrame:
     marked = _marked(read, _shared(of_shared_size, "size", "head"), "size", "head")
     hashed = settled(
         marked.select(
-            "row", F.monotonically_increasing_id().alias("at"), F.when(F.col("open"), F.unhex(F.sha2("text", 256))).alias("hash")
+            "row", "size", F.monotonically_increasing_id().alias("at"), F.when(F.col("open"), F.unhex(F.sha2("text", 256))).alias("hash")
         )
     )
     alone = hashed.where("hash is null").select("row.*", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     several = hashed.where("hash is not null")
     first = F.min(F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("doc_id"), "at"))
-    groups = several.groupBy("hash").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
+    groups = several.groupBy("hash").agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"), F.max("size").alias("size"))
+    # With the size as second key the join has a shuffle of its own, whose largest groups Spark can split.
     return alone.unionByName(
-        several.join(groups, "hash").select("row.*", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("at") == F.col("first.at")).alias("kept"))
+        several.join(groups, ["hash", "size"]).select("row.*", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("at") == F.col("first.at")).alias("kept"))
     )
 
 
