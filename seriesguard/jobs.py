@@ -8,10 +8,14 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesguard.operators import cleaning, collect, detectors, forest, stats
+from seriesguard.operators import cleaning, collect, detectors, forest, gaps, neighbours, stats
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
+from seriesguard.operators.series import equal_runs
 from seriesguard.plans import collection, detection
 from seriesguard.plans.scoring import rule_report, score_series
 from seriesguard.session import exists, new_location
@@ -38,18 +42,18 @@ def clean_rows(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.dedupe_first(cleaning.drop_incomplete(parsed))
 
 
-def clean_series(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean series, written once to the shared folder: every job below
-    reads it several times (windows, statistics, joins back)."""
-    keep = detection.materialize
-    return keep(cleaning.clean_readings(readings(spark, tables), keep=lambda df: keep(df, "first")), "clean")
+def clean_series(spark: SparkSession, tables: str, columns: Sequence[str] = (VALUE,), with_valid: bool = False) -> DataFrame:
+    """The clean series with positions: ``columns``, and with ``with_valid`` the range
+    check's result. Only these are stored, once, in the shared folder, as most jobs
+    below read the series several times."""
+    return cleaning.clean_readings(readings(spark, tables), detection.materialize, columns, with_valid)
 
 
 # Cleaning -----------------------------------------------------------------
 
 
 def clean_readings(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_series(spark, tables)
+    return clean_series(spark, tables, MEASUREMENTS)
 
 
 def parse_timestamps(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,6 +132,20 @@ def noise_profile(spark: SparkSession, tables: str) -> DataFrame:
     return stats.noise_profile(detectors.step_change(clean), stats.resample_mean(clean))
 
 
+def stuck_sensors(spark: SparkSession, tables: str) -> DataFrame:
+    """Sensors that repeat one temperature for as long as the rolling window or longer."""
+    runs = equal_runs(clean_series(spark, tables), VALUE, DEFAULTS.roll_window)
+    return runs.select(KEY, "first_ts", "last_ts", F.col("n_rows").alias("n_readings"), VALUE)
+
+
+def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours in which a station departs from its nearest neighbours far more than it usually does."""
+    hourly = detection.materialize(stats.resample_mean(clean_rows(spark, tables)), "hourly")
+    placed = neighbours.placed_stations(table(spark, tables, "stations")).join(hourly, on=KEY, how="left_semi")
+    nearest = neighbours.nearest_stations(detection.materialize(placed, "placed"))
+    return neighbours.neighbour_check(hourly.join(placed, on=KEY, how="left_semi"), nearest)
+
+
 # Detectors ------------------------------------------------------------------
 
 
@@ -161,7 +179,7 @@ def hour_of_day_zscore(spark: SparkSession, tables: str) -> DataFrame:
 def score_readings(spark: SparkSession, tables: str) -> DataFrame:
     from seriesguard.plans.scoring import score_readings as scored
 
-    return scored(clean_series(spark, tables), keep=detection.materialize)
+    return scored(clean_series(spark, tables, with_valid=True), keep=detection.materialize)
 
 
 def rule_anomaly_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -218,12 +236,11 @@ def detection_input(spark: SparkSession, tables: str, bucket: str | None = None,
     history (``readings``), else each station's latest usable pull."""
     if bucket or key:
         raw = files.read_object_store(spark, bucket, key, scheme)
-        keep = detection.materialize
-        return keep(cleaning.clean_readings(raw, keep=lambda df: keep(df, "first")), "clean")
+        return cleaning.clean_readings(raw, detection.materialize, (VALUE,), with_valid=True)
     if exists(spark, f"{tables.rstrip('/')}/readings.parquet"):
-        return clean_series(spark, tables)
-    pulled = collect.latest_usable_pull(responses(spark, tables)).drop("fetch_id")
-    return cleaning.number_series(pulled).select(*cleaning.CLEAN_COLUMNS)
+        return clean_series(spark, tables, with_valid=True)
+    pulled = cleaning.validate_ranges(collect.latest_usable_pull(responses(spark, tables)))
+    return cleaning.number_series(pulled.select(KEY, TS, VALUE, "valid"), keep=detection.materialize)
 
 
 def detect_anomalies(spark: SparkSession, tables: str) -> DataFrame:
@@ -264,17 +281,17 @@ def jump_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def value_histogram(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_series(spark, tables)
+    clean = detection.materialize(clean_rows(spark, tables).select(KEY, VALUE), "values")
     return detection.value_histogram(clean, stats.iqr_fences(clean))
 
 
 def raw_vs_hourly(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_series(spark, tables)
+    clean = detection.materialize(clean_rows(spark, tables).select(KEY, TS, VALUE), "values")
     return detection.raw_vs_hourly(clean, detection.hourly_scored(clean))
 
 
 def station_scorecard(spark: SparkSession, tables: str) -> DataFrame:
-    clean = clean_series(spark, tables)
+    clean = clean_series(spark, tables, with_valid=True)
     scored = score_series(clean, keep_stats=True, keep=detection.materialize)
     return detection.station_scorecard(scored, detection.hourly_scored(clean))
 
@@ -342,16 +359,23 @@ def replace_history_latest_pull(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def collect_summary(spark: SparkSession, tables: str) -> DataFrame:
-    stored = clean_series(spark, tables)
+    stored = detection.materialize(clean_rows(spark, tables).select(KEY, TS), "instants")
     return collect.collect_summary(stored, collect.clean_pulls(responses(spark, tables)))
 
 
+def history_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Holes that repeated collection left in the merged history, and how many readings each lacks."""
+    merged = collect.merged_instants(clean_rows(spark, tables), collect.clean_pulls(responses(spark, tables)))
+    numbered = cleaning.number_series(merged, keep=detection.materialize)
+    return gaps.history_gaps(detection.materialize(gaps.reading_intervals(numbered), "intervals"))
+
+
 def load_readings(spark: SparkSession, tables: str) -> DataFrame:
-    return collect.load_series(clean_series(spark, tables), responses(spark, tables))
+    return collect.load_series(clean_series(spark, tables, MEASUREMENTS), responses(spark, tables))
 
 
 def mirror_history(spark: SparkSession, tables: str) -> DataFrame:
-    return files.mirror(clean_series(spark, tables), new_location(spark, "mirror"))
+    return files.mirror(clean_series(spark, tables, MEASUREMENTS), new_location(spark, "mirror"))
 
 
 def replay_pulls_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -362,6 +386,6 @@ def history_rule_report(spark: SparkSession, tables: str) -> DataFrame:
     """Collect the pulls into the stored history, then report the four rule
     detectors over the merged history, renumbered in time order."""
     history = collect_history(spark, tables)
-    merged = detection.materialize(cleaning.number_series(history), "merged")
+    merged = cleaning.number_series(history.select(KEY, TS, VALUE), keep=detection.materialize)
     return rule_report(score_series(merged, keep=detection.materialize))
 

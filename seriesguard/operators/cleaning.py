@@ -65,17 +65,19 @@ def clean(
     return number_series(first, keys, ts)
 
 
-def clean_readings(readings: DataFrame, keep=None) -> DataFrame:
-    """Each station's clean series: station_id, ts, pos and the measurements.
+def clean_readings(readings: DataFrame, keep=None, columns: Sequence[str] = MEASUREMENTS,
+                   with_valid: bool = False) -> DataFrame:
+    """Each station's clean series: station_id, ts, pos and the measurements in ``columns``.
 
-    ``keep``, when given, stores the de-duplicated rows (for example
-    ``plans.detection.materialize``) before numbering, which reads them twice.
+    ``with_valid`` adds the range check's result, which needs measurements that the
+    series itself then needn't carry. ``keep``, when given, stores the rows once
+    before they are numbered (for example ``plans.detection.materialize``).
     """
-    parsed = parse_timestamps(readings)
-    first = dedupe_first(drop_incomplete(parsed)).select(KEY, TS, *MEASUREMENTS)
-    if keep is not None:
-        first = keep(first)
-    return number_series(first).select(*CLEAN_COLUMNS)
+    first = dedupe_first(drop_incomplete(parse_timestamps(readings)))
+    if with_valid:
+        first = validate_ranges(first)
+    named = [*columns, *(["valid"] if with_valid else [])]
+    return number_series(first.select(KEY, TS, BUCKET, *named), keep=keep).select(KEY, TS, POS, *named)
 
 
 def valid_column(value_bounds: dict | None = None):

@@ -48,6 +48,11 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def merged_instants(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The (station, instant) pairs of the merged history."""
+    return stored.select(KEY, TS).union(new.select(KEY, TS)).distinct()
+
+
 def latest_usable_pull(responses: DataFrame, limit: int | None = None) -> DataFrame:
     """Per station, the cleaned records of its usable pull with the highest
     fetch_id (a pull is usable when one record survives cleaning). Arrival

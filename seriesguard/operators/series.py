@@ -48,19 +48,21 @@ def cluster_by_bucket(df: DataFrame, keys=KEY, ts: str = TS) -> DataFrame:
     return df.repartition(*_keys(keys), BUCKET)
 
 
-def number_series(df: DataFrame, keys=KEY, ts: str = TS, pos: str = POS) -> DataFrame:
+def number_series(df: DataFrame, keys=KEY, ts: str = TS, pos: str = POS, keep=None) -> DataFrame:
     """Add ``pos``: the 0-based rank of ``ts`` within its series.
 
     ``df`` must hold one row per (keys, ts). Each task sorts at most one day
     of one series; the per-day counts form a small table whose running sum
-    per series gives each day's first position. The counts are a grouped
-    count of ``df`` itself, so when ``df`` is a stored table they cost a
-    two-column scan.
+    per series gives each day's first position. With ``keep`` (a function that
+    stores a table and returns it) the rows are stored with their rank in the
+    day, so neither the counts nor later reads sort them again.
     """
     ks = _keys(keys)
     df = with_bucket(df, ts)
     in_day = Window.partitionBy(*ks, BUCKET).orderBy(ts)
     ranked = df.withColumn("_rank", F.row_number().over(in_day) - 1)
+    if keep is not None:
+        df = ranked = keep(ranked)
     days = df.groupBy(*ks, BUCKET).agg(F.count(F.lit(1)).alias("_n_day"))
     before = Window.partitionBy(*ks).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = days.select(
@@ -133,3 +135,46 @@ def step_and_rolling(
 
     return trailing(df, cols, lookback=window - 1, keys=keys, pos=pos, chunk_rows=chunk_rows)
 
+
+
+def equal_runs(df: DataFrame, value: str, min_rows: int, keys=KEY, ts: str = TS, pos: str = POS,
+               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Longest stretches of consecutive rows with the same ``value``, of ``min_rows`` rows or more:
+    first and last instant, ``n_rows`` and the value.
+
+    Runs are found within chunks of ``chunk_rows`` positions. Only those that touch a
+    chunk's border can go on in the next one; they form a small table, at most two rows
+    for each chunk, in which neighbours with the same value are joined.
+    """
+    ks = _keys(keys)
+    chunk = F.floor(F.col(pos) / F.lit(chunk_rows))
+
+    def islands(rows: DataFrame, within: list, starts) -> DataFrame:
+        """``rows`` with ``_run``, which counts up at each row that ``starts`` a run."""
+        w = Window.partitionBy(*within).orderBy("_from")
+        begins = rows.withColumn("_new", F.coalesce(starts(w), F.lit(True)).cast("int"))
+        return begins.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def joined(rows: DataFrame, within: list) -> DataFrame:
+        return rows.groupBy(*within, "_run").agg(
+            F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"), F.sum("_n").alias("_n"), F.min(value).alias(value),
+        )
+
+    rows = df.select(
+        *ks, chunk.alias(CHUNK), F.col(pos).alias("_from"), F.col(pos).alias("_to"), F.col(ts).alias("_first"),
+        F.col(ts).alias("_last"), F.lit(1).cast("long").alias("_n"), value,
+    )
+    in_chunk = joined(islands(rows, [*ks, CHUNK], lambda w: F.col(value) != F.lag(value).over(w)), [*ks, CHUNK])
+    at_border = (F.col("_from") % chunk_rows == 0) | ((F.col("_to") + 1) % chunk_rows == 0)
+    # Runs inside a chunk are complete: short ones are dropped, and long ones stay in their chunk.
+    found = in_chunk.where(at_border | (F.col("_n") >= min_rows)).drop("_run").withColumn(
+        CHUNK, F.when(~at_border, F.col(CHUNK))
+    )
+    across = islands(
+        found, [*ks, CHUNK],
+        lambda w: (F.col(value) != F.lag(value).over(w)) | (F.col("_from") != F.lag("_to").over(w) + 1),
+    )
+    return joined(across, [*ks, CHUNK]).where(F.col("_n") >= min_rows).select(
+        *ks, F.col("_first").alias("first_ts"), F.col("_last").alias("last_ts"), F.col("_n").alias("n_rows"), value
+    )

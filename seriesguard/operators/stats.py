@@ -57,6 +57,45 @@ def _sketched_quantiles(df: DataFrame, value, keys, ps: list[float], accuracy: i
     return found.select(keys, "n", *[F.col("_sketch")[i].alias(f"_q{i}") for i in range(len(ps))])
 
 
+SMALL_SERIES = 2_000  # values; ordered as a whole
+BRACKET = 0.002  # of the values, on either side of a wanted quantile
+
+
+def exact_quantile(df: DataFrame, value: str, q: float, keys=KEY, name: str = "quantile") -> DataFrame:
+    """The exact q-quantile per series (linear interpolation at position q*(n-1)) for
+    any number of distinct values.
+
+    A mergeable sketch first tells between which two values the quantile lies. Values below
+    are only counted, and only those between are ordered: about one in 250 of a long series.
+    """
+    v = df.select(keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    asked = [max(q - BRACKET, 0.0), min(q + BRACKET, 1.0)]
+    sketch = v.groupBy(keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", asked, APPROX_ACCURACY).alias("_b"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+    )
+    short = F.col("_n") <= SMALL_SERIES
+    at = F.lit(q) * (F.col("_n") - 1)
+    sketch = sketch.select(
+        keys, at.alias("_at"), F.when(short, F.col("_min")).otherwise(F.col("_b")[0]).alias("_lo"),
+        F.when(short, F.col("_max")).otherwise(F.col("_b")[1]).alias("_hi"),
+    )
+    near = v.join(sketch, on=keys).where(F.col("_v") <= F.col("_hi"))
+    counts = near.groupBy(keys, "_at", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_same")
+    )
+    upto = F.sum("_same").over(Window.partitionBy(keys).orderBy(F.asc_nulls_first("_v")))
+    placed = counts.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_same"))
+    low, high = F.floor("_at"), F.ceil("_at")
+
+    def value_at(rank):
+        return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+
+    ends = placed.groupBy(keys, "_at").agg(value_at(low).alias("_low"), value_at(high).alias("_high"))
+    between = (F.col("_at") - low) * (F.col("_high") - F.col("_low"))
+    return ends.select(keys, (F.col("_low") + between).alias(name))
+
+
 def approx_iqr_fences(
     df: DataFrame,
     value: str = VALUE,

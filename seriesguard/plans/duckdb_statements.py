@@ -383,6 +383,36 @@ STATEMENTS = {
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_history
         FROM pulls LEFT JOIN nn USING (station_id, fetch_id) LEFT JOIN ns USING (station_id)"""
     ),
+    "stuck_sensors": "WITH " + CLEAN_CTE + """
+        , marked AS (SELECT *, temperature IS DISTINCT FROM lag(temperature) OVER (PARTITION BY station_id ORDER BY ts) AS begins
+                     FROM clean),
+        runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY station_id ORDER BY ts) AS run FROM marked)
+        SELECT station_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings, min(temperature) AS temperature
+        FROM runs GROUP BY station_id, run HAVING count(*) >= 18""",
+    "history_gaps": with_pulls(
+        """, steps AS (SELECT station_id, lag(ts) OVER w AS after_ts, ts AS before_ts, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS gap_us
+                     FROM hist WINDOW w AS (PARTITION BY station_id ORDER BY ts)),
+        usual AS (SELECT station_id, quantile_cont(gap_us::DOUBLE, 0.5) AS interval_us FROM steps GROUP BY 1)
+        SELECT station_id, after_ts, before_ts, gap_us, interval_us, (floor(gap_us / interval_us + 0.5) - 1)::BIGINT AS n_missing
+        FROM steps JOIN usual USING (station_id) WHERE gap_us > 1.5 * interval_us"""
+    ),
+    "neighbour_check": with_hourly(
+        """, placed AS (SELECT station_id, latitude AS lat, longitude AS lon FROM stations
+             WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND station_id IN (SELECT station_id FROM clean)),
+        pairs AS (SELECT a.station_id, b.station_id AS other,
+             pow(sin(radians(round(abs(a.lat - b.lat), 9)) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat))
+               * pow(sin(radians(round(least(abs(a.lon - b.lon), 360 - abs(a.lon - b.lon)), 9)) / 2), 2) AS far
+             FROM placed a JOIN placed b ON a.station_id <> b.station_id),
+        near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY far, other) <= 5),
+        theirs AS (SELECT n.station_id, bucket_start, count(*) AS n_neighbours, median(mean) AS neighbour_median
+             FROM near n JOIN hourly h ON h.station_id = n.other GROUP BY ALL),
+        compared AS (SELECT h.station_id, h.bucket_start, mean, coalesce(n_neighbours, 0)::INT AS n_neighbours, neighbour_median,
+             mean - neighbour_median AS diff
+             FROM hourly h SEMI JOIN placed USING (station_id) LEFT JOIN theirs t USING (station_id, bucket_start)),
+        scored AS (SELECT *, CASE WHEN stddev_samp(diff) OVER s >= 1e-9 THEN (diff - avg(diff) OVER s) / stddev_samp(diff) OVER s END AS diff_z
+             FROM compared WINDOW s AS (PARTITION BY station_id))
+        SELECT *, coalesce(abs(diff_z) > 3, false) AS neighbour_anom FROM scored"""
+    ),
     "history_rule_report": with_history_scored(RULE_REPORT_BODY),
     "stream_rolling_zscore": with_scored("SELECT station_id, ts, temperature, rate, roll_z, rollz_anom FROM votes"),
     "stream_anomaly_alerts": with_scored(

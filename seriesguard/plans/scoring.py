@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesguard.functions.columns import flag, safe_ratio
-from seriesguard.operators.cleaning import valid_column
+from seriesguard.operators.cleaning import validate_ranges
 from seriesguard.operators.detectors import exceeds, rolling_z
 from seriesguard.operators.series import step_and_rolling
 from seriesguard.operators.stats import series_statistics
-from seriesguard.spec import DEFAULTS, KEY, POS, TS, VALUE, Params
+from seriesguard.spec import DEFAULTS, KEY, POS, RANGE_BOUNDS, TS, VALUE, Params
 
 SCORE_COLUMNS = (
     KEY, TS, POS, VALUE, "valid", "rate", "global_z", "roll_mean", "roll_std", "roll_z",
@@ -34,8 +34,8 @@ def rule_votes(*flags: str):
 
 def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE, keys=KEY,
                  keep_stats: bool = False, keep=None) -> DataFrame:
-    """Every clean row with validity, step, global and rolling statistics,
-    the four rule flags and their vote count.
+    """Every clean row with step, global and rolling statistics, the four rule
+    flags and their vote count, and ``valid`` if ``clean`` has it or the measurements for it.
 
     With ``keep_stats`` the per-series statistics stay as columns (mean, std,
     q1, q3, lower, upper, threshold, n_rows, n_steps) for reports that show them.
@@ -43,6 +43,8 @@ def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE
     twice (for example ``plans.detection.materialize``).
     """
     p = params
+    if "valid" not in clean.columns and set(RANGE_BOUNDS) <= set(clean.columns):
+        clean = validate_ranges(clean)
     rolled = step_and_rolling(clean, value, p.roll_window, p.roll_min_rows, keys)
     if keep is not None:
         # The statistics and the rows both read the window pass; store it once.
@@ -51,7 +53,6 @@ def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE
     v = F.col(value)
     scored = (
         rolled.join(stats, on=keys, how="left")
-        .withColumn("valid", valid_column())
         .withColumn("global_z", safe_ratio(v - F.col("mean"), "std", p.flat_std))
         .withColumn("roll_z", rolling_z(value, p.flat_std))
         .withColumn("globalz_anom", exceeds("global_z", p.global_k))
