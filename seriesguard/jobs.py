@@ -252,6 +252,20 @@ def detect_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return run.report
 
 
+def write_report_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The report as its CSV files hold it, line by line."""
+    location = new_location(spark, "report")
+    detection.write_report(detection.anomaly_report(voted(spark, tables)), location)
+    return detection.read_report(spark, location)
+
+
+def publish_detection_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Publishes one detection run's outputs and shows per station what was delivered."""
+    location = new_location(spark, "detection")
+    detection.run_detection(detection_input(spark, tables), location)
+    return detection.delivered(spark, location)
+
+
 def top_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return detection.top_anomalies(detection.anomaly_report(voted(spark, tables)))
 

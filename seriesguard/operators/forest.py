@@ -351,8 +351,8 @@ def isolation_cut(scored: DataFrame, keys=KEY, contamination: float = DEFAULTS.c
 def isolation_outliers(scored: DataFrame, keys=KEY, contamination: float = DEFAULTS.contamination) -> DataFrame:
     """Add ``iso_anom``: score strictly above the series' cut."""
     cut = isolation_cut(scored, keys, contamination)
-    return (
-        scored.join(cut, on=keys, how="left")
-        .withColumn("iso_anom", flag(F.col("iso_score") > F.col("iso_cut")))
-        .drop("iso_cut")
-    )
+    return scored.join(cut, on=keys, how="left").withColumn("iso_anom", above_cut()).drop("iso_cut")
+
+
+def above_cut():
+    return flag(F.col("iso_score") > F.col("iso_cut"))

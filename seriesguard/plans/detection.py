@@ -11,17 +11,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesguard.operators import forest as iso
 from seriesguard.operators.detectors import hourly_zscore
-from seriesguard.operators.stats import iqr_fences, resample_mean
-from seriesguard.plans.scoring import rule_votes, score_series
+from seriesguard.operators.stats import iqr_fences, resample_mean, series_statistics
+from seriesguard.plans.scoring import flag_readings, rolled_series, rule_votes
 from seriesguard.session import new_location
+from seriesguard.sources.files import CSV_TEXT, numbered_csv
+from seriesguard.sources.versions import Versions
 from seriesguard.spec import DEFAULTS, DETECTORS, KEY, RULE_DETECTORS, TS, VALUE, Params
 
 REPORT_COLUMNS = (KEY, TS, VALUE, "rate", "roll_z", "votes", *DETECTORS)
+REPORT_FILE_SCHEMA = (
+    f"{KEY} string, timestamp string, {VALUE} double, rate double, roll_z double, votes int, "
+    + ", ".join(f"{d} boolean" for d in DETECTORS)
+)
 TIER_NONE, TIER_CANDIDATE, TIER_ANOMALY = "none", "candidate", "anomaly"
 # Timestamp text of the written report, e.g. 2025-02-03 10:20:39.552686+00:00.
 REPORT_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSxxx"
@@ -63,17 +69,17 @@ def tier(votes: str = "votes", high: int = DEFAULTS.high_votes):
 def detect(clean: DataFrame, params: Params = DEFAULTS, keep: bool = True) -> DataFrame:
     """Every clean reading with its scores, the five flags, votes and tier.
 
-    With ``keep`` the rule-scored and the forest-scored tables are written
-    to the shared folder once, so the many reads that follow reuse them.
+    With ``keep`` the window pass and the forest's scores are stored once, and so is what is
+    known of each series: its statistics and the cut of its scores. The many reads that
+    follow only join that small table.
     """
-    scored = score_series(clean, params, keep_stats=True, keep=materialize if keep else None)
-    if keep:
-        scored = materialize(scored, "scored")
-    with_iso = isolation_scored(scored, params)
-    if keep:
-        with_iso = materialize(with_iso, "iso-scored")
-    flagged = iso.isolation_outliers(with_iso, KEY, params.contamination)
-    return vote(flagged).withColumn("tier", tier("votes", params.high_votes))
+    store = materialize if keep else (lambda df, name: df)
+    rolled = store(rolled_series(clean, params), "rolled")
+    scored = store(isolation_scored(rolled, params), "iso-scored")
+    stats = series_statistics(rolled, VALUE, KEY, params.fence_multiplier, params.jump_quantile)
+    of_series = store(stats.join(iso.isolation_cut(scored, KEY, params.contamination), on=KEY, how="left"), "series")
+    flagged = flag_readings(scored, of_series, params).withColumn("iso_anom", iso.above_cut())
+    return vote(flagged.drop("iso_cut")).withColumn("tier", tier("votes", params.high_votes))
 
 
 def anomaly_report(voted: DataFrame, min_votes: int = DEFAULTS.report_min_votes) -> DataFrame:
@@ -83,16 +89,20 @@ def anomaly_report(voted: DataFrame, min_votes: int = DEFAULTS.report_min_votes)
 
 def write_report(report: DataFrame, location: str) -> None:
     """Write the report as CSV with a header, most votes first, then by
-    station and time; timestamps keep microseconds and the UTC offset."""
+    station and time; timestamps are UTC text with microseconds and offset."""
     (
         report.orderBy(F.desc("votes"), KEY, TS)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("timestampFormat", REPORT_TS_FORMAT)
+        .withColumnRenamed(TS, "timestamp")
+        .write.options(**CSV_TEXT, header="true", timestampFormat=REPORT_TS_FORMAT, timeZone="UTC")
         .csv(location)
     )
 
 
+def read_report(spark: SparkSession, location: str) -> DataFrame:
+    """The report as its files hold it, with ``line``, its place in them: timestamps are text."""
+    return numbered_csv(spark, location, REPORT_FILE_SCHEMA)
+
+
 def top_per_series(df: DataFrame, order, n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each series by ``order``; Spark applies the
     limit per map partition before the shuffle, so a long series sends at
@@ -236,8 +246,9 @@ class DetectionRun:
 def run_detection(clean: DataFrame, location: str | None = None, params: Params = DEFAULTS) -> DetectionRun:
     """Validate, score and vote, and build the report, the counts and every chart table.
 
-    With a ``location``, the report is written there as CSV under ``report``,
-    and each table as Parquet under its name.
+    With a ``location``, a new version of the outputs is published there (see ``sources.versions``):
+    the report as CSV under ``report``, and each table as Parquet under its name. Until all
+    are written, readers get those of the last run.
     """
     voted = detect(clean, params)
     report = anomaly_report(voted, params.report_min_votes)
@@ -250,12 +261,38 @@ def run_detection(clean: DataFrame, location: str | None = None, params: Params
         "largest_jumps": largest_jumps(voted, params.top_jumps),
         "band_timeline": band_timeline(voted, params.roll_k),
         "vote_timeline": vote_timeline(voted),
-        "value_histogram": value_histogram(clean, iqr_fences(clean), params.hist_bins),
+        "value_histogram": value_histogram(voted, voted.select(KEY, "lower", "upper").distinct(), params.hist_bins),
         "jump_timeline": jump_timeline(voted),
-        "raw_vs_hourly": raw_vs_hourly(clean, hourly_scored(clean, params)),
+        "raw_vs_hourly": raw_vs_hourly(voted, hourly_scored(voted, params)),
     }
     if location:
-        write_report(report, f"{location}/report")
+        versions = Versions(clean.sparkSession, location)
+        folder = versions.new()
+        write_report(report, f"{folder}/report")
         for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{location}/{name}")
+            rows.write.parquet(f"{folder}/{name}")
+        versions.publish(folder)
     return DetectionRun(voted, report, tables)
+
+
+def delivered(spark: SparkSession, location: str) -> DataFrame:
+    """Per station, what the current outputs at ``location`` hold: counts as stored, and rows of each output."""
+    folder = Versions(spark, location).current()
+    if folder is None:
+        raise FileNotFoundError(f"no detection run has been published at {location}")
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    counts = stored("out_of_range").select(KEY, "n_invalid").join(stored("consensus_counts").select(KEY, "n_any", "n_high"), on=KEY)
+    outputs = {"report": read_report(spark, f"{folder}/report")} | {
+        column: stored(name) for column, name in {
+            "largest_jumps": "largest_jumps", "band": "band_timeline", "votes": "vote_timeline", "histogram": "value_histogram",
+            "jumps": "jump_timeline", "methods": "method_counts", "raw_hourly": "raw_vs_hourly",
+        }.items()
+    }
+    for name, rows in outputs.items():
+        counts = counts.join(rows.groupBy(KEY).agg(F.count(F.lit(1)).alias(f"{name}_rows")), on=KEY, how="left")
+    return counts.na.fill(0, [f"{name}_rows" for name in outputs]).select(
+        KEY, "report_rows", "n_any", "n_high", "n_invalid", *[f"{name}_rows" for name in outputs if name != "report"]
+    )

@@ -22,6 +22,7 @@ SCORE_COLUMNS = (
     KEY, TS, POS, VALUE, "valid", "rate", "global_z", "roll_mean", "roll_std", "roll_z",
     "globalz_anom", "rollz_anom", "iqr_anom", "jump_anom", "rule_votes",
 )
+STATISTICS = ("n_rows", "mean", "std", "q1", "q3", "iqr", "lower", "upper", "n_steps", "threshold")
 
 
 def rule_votes(*flags: str):
@@ -32,26 +33,19 @@ def rule_votes(*flags: str):
     return total
 
 
-def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE, keys=KEY,
-                 keep_stats: bool = False, keep=None) -> DataFrame:
-    """Every clean row with step, global and rolling statistics, the four rule
-    flags and their vote count, and ``valid`` if ``clean`` has it or the measurements for it.
-
-    With ``keep_stats`` the per-series statistics stay as columns (mean, std,
-    q1, q3, lower, upper, threshold, n_rows, n_steps) for reports that show them.
-    ``keep(df, name)``, when given, stores the window pass before it is read
-    twice (for example ``plans.detection.materialize``).
-    """
-    p = params
+def rolled_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE, keys=KEY) -> DataFrame:
+    """Every clean row with its step and rolling statistics, and ``valid`` if ``clean``
+    has it or the measurements for it."""
     if "valid" not in clean.columns and set(RANGE_BOUNDS) <= set(clean.columns):
         clean = validate_ranges(clean)
-    rolled = step_and_rolling(clean, value, p.roll_window, p.roll_min_rows, keys)
-    if keep is not None:
-        # The statistics and the rows both read the window pass; store it once.
-        rolled = keep(rolled, "rolled")
-    stats = series_statistics(rolled, value, keys, p.fence_multiplier, p.jump_quantile)
-    v = F.col(value)
-    scored = (
+    return step_and_rolling(clean, value, params.roll_window, params.roll_min_rows, keys)
+
+
+def flag_readings(rolled: DataFrame, stats: DataFrame, params: Params = DEFAULTS, value: str = VALUE,
+                  keys=KEY) -> DataFrame:
+    """Add the statistics of the row's series, both z-scores, the four rule flags and their votes."""
+    p, v = params, F.col(value)
+    return (
         rolled.join(stats, on=keys, how="left")
         .withColumn("global_z", safe_ratio(v - F.col("mean"), "std", p.flat_std))
         .withColumn("roll_z", rolling_z(value, p.flat_std))
@@ -61,9 +55,24 @@ def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE
         .withColumn("jump_anom", flag(F.abs("rate") > F.col("threshold")))
         .withColumn("rule_votes", rule_votes("globalz_anom", "rollz_anom", "iqr_anom", "jump_anom"))
     )
-    if keep_stats:
-        return scored
-    return scored.drop("n_rows", "mean", "std", "q1", "q3", "iqr", "lower", "upper", "n_steps", "threshold")
+
+
+def score_series(clean: DataFrame, params: Params = DEFAULTS, value: str = VALUE, keys=KEY,
+                 keep_stats: bool = False, keep=None) -> DataFrame:
+    """Every clean row with step, global and rolling statistics, the four rule
+    flags and their vote count.
+
+    With ``keep_stats`` the per-series statistics stay as columns (mean, std,
+    q1, q3, lower, upper, threshold, n_rows, n_steps) for reports that show them.
+    ``keep(df, name)``, when given, stores the window pass before it is read
+    twice (for example ``plans.detection.materialize``).
+    """
+    rolled = rolled_series(clean, params, value, keys)
+    if keep is not None:
+        rolled = keep(rolled, "rolled")
+    stats = series_statistics(rolled, value, keys, params.fence_multiplier, params.jump_quantile)
+    scored = flag_readings(rolled, stats, params, value, keys)
+    return scored if keep_stats else scored.drop(*STATISTICS)
 
 
 def score_readings(clean: DataFrame, params: Params = DEFAULTS, keep=None) -> DataFrame:

@@ -6,7 +6,7 @@ Every reader declares its schema; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,14 +21,15 @@ HISTORY_SCHEMA = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in MEASUREMENTS]
 )
 
-# CSV text must round-trip exactly: keep blanks and spaces in text columns.
+# CSV text must round-trip exactly: keep blanks and spaces in text columns, and double the quotes.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 CSV_WRITE_OPTIONS = {
+    **CSV_TEXT,
     "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 CSV_READ_OPTIONS = {
+    **CSV_TEXT,
     "header": "true",
     "mode": "PERMISSIVE",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -102,6 +103,27 @@ def read_csv(spark: SparkSession, location: str, schema=READINGS_SCHEMA) -> Data
     return raw.select(*cols)
 
 
+def numbered_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The rows of CSV files with a header, with ``line`` from 1 through all files in order of their names.
+
+    Rows are numbered within each part of a file that a task reads, after the rows of
+    all parts before it. So no task needs more than its own part.
+    """
+    part = ["_file", "_start"]
+    read = spark.read.options(**CSV_TEXT, header="true").schema(schema).csv(location)
+    rows = read.select(
+        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_read"), *read.columns,
+    )
+    counts = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(*part).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(*part, F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(*part).orderBy("_read"))
+    return rows.withColumn("_within", within).join(offsets, on=part).select(
+        (F.col("_before") + F.col("_within")).alias("line"), *read.columns
+    )
+
+
 def object_uri(bucket: str | None, key: str | None, scheme: str = "s3a") -> str:
     """URI of an object-store location; fails naming the missing setting."""
     if not bucket:

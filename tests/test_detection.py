@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from seriesguard import jobs
 from seriesguard.plans import detection
+from seriesguard.session import new_location
+from seriesguard.sources.versions import Versions
 from seriesguard.spec import DETECTORS
 
 
@@ -83,16 +85,55 @@ def test_detection_input_prefers_object_store_then_history(spark, small_tables):
 
 
 def test_detection_run_delivers_its_report_and_tables(spark, small_tables):
-    from seriesguard.session import new_location
-
     location = new_location(spark, "detection")
-    run = detection.run_detection(jobs.clean_series(spark, small_tables), location)
-    lines = [r.value for r in spark.read.text(f"{location}/report").collect()]
-    assert lines[0] == ",".join(detection.REPORT_COLUMNS)
+    run = detection.run_detection(jobs.clean_series(spark, small_tables, with_valid=True), location)
+    folder = Versions(spark, location).current()
+    lines = [r.value for r in spark.read.text(f"{folder}/report").collect()]
+    assert lines[0] == ",".join("timestamp" if c == "ts" else c for c in detection.REPORT_COLUMNS)
     rows = [line.split(",") for line in lines if line != lines[0]]
     assert len(rows) == run.report.count()
     assert all(r[1].endswith("+00:00") for r in rows)
     assert len(run.tables) == 9
     for name, built in run.tables.items():
-        stored = spark.read.parquet(f"{location}/{name}")
+        stored = spark.read.parquet(f"{folder}/{name}")
         assert stored.columns == built.columns and stored.count() == built.count() > 0
+    sizes = {r[0]: r[1] for r in run.voted.groupBy("station_id").count().collect()}
+    for r in detection.delivered(spark, location).collect():
+        assert r.report_rows == r.n_any >= r.n_high
+        assert r.band_rows == r.votes_rows == r.jumps_rows == sizes.pop(r.station_id)
+        assert r.histogram_rows == 30 and r.methods_rows == 5
+    assert not sizes
+
+
+def test_a_run_that_dies_leaves_the_last_outputs(spark):
+    location = new_location(spark, "versions")
+    versions = Versions(spark, location)
+    assert versions.current() is None
+    for n in (1, 2):
+        folder = versions.new()
+        spark.range(n).write.parquet(f"{folder}/t")
+        versions.publish(folder)
+        assert Versions(spark, location).current() == folder
+        spark.range(9).write.parquet(f"{versions.new()}/t")  # written, but never published
+        assert spark.read.parquet(f"{versions.current()}/t").count() == n
+
+
+def test_report_files_return_text_and_numbers_as_they_were(spark):
+    # Made-up station ids with spaces, a comma and quotes.
+    names = [" S1 ", "S1", 'a "b", c', "é", "s1"]
+    at = "timestamp_micros(1738578039552686 + i)"
+    flags = ", ".join(f"i % 2 = 0 as {d}" for d in DETECTORS)
+    rows = spark.createDataFrame([(n, i) for i, n in enumerate(names * 20)], "station_id string, i int").selectExpr(
+        "station_id", f"{at} as ts", "i / 3.0D as temperature", "if(i < 9, null, 0.1D + 0.2D) as rate", "cast(null as double) as roll_z",
+        "i % 3 + 1 as votes", *flags.split(", "))
+    location = new_location(spark, "report")
+    detection.write_report(rows.repartition(7), location)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")  # several parts for each file
+    try:
+        got = detection.read_report(spark, location).orderBy("line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = sorted(rows.collect(), key=lambda r: (-r.votes, r.station_id.encode(), r.ts))
+    assert [r.line for r in got] == list(range(1, 101))
+    assert [tuple(r)[1:2] + tuple(r)[3:] for r in got] == [tuple(r)[:1] + tuple(r)[2:] for r in want]
+    assert got[0].timestamp.startswith("2025-02-03 10:20:39.5") and got[0].timestamp.endswith("+00:00")
