@@ -393,7 +393,17 @@ def mirror_history(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def replay_pulls_history(spark: SparkSession, tables: str) -> DataFrame:
-    return collect.replay_pulls(clean_series(spark, tables), responses(spark, tables))
+    """Applies the pulls one at a time and reports what each run added. The history is kept
+    with the pull that added each row, so its state after any run can be read back."""
+    pulled = detection.materialize(collect.complete_pull_rows(responses(spark, tables)), "pulled")
+    stored = detection.materialize(clean_rows(spark, tables).select(*collect.HISTORY_COLUMNS), "start")
+    history = detection.materialize(collect.replayed_history(stored, pulled), "replayed")
+    return collect.replay_steps(history, pulled)
+
+
+def revised_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored values that the service has since revised or supplied."""
+    return collect.revised_readings(clean_rows(spark, tables), collect.complete_pull_rows(responses(spark, tables)))
 
 
 def history_rule_report(spark: SparkSession, tables: str) -> DataFrame:

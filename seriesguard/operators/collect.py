@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesguard.functions.columns import nan_to_null
 from seriesguard.operators.cleaning import dedupe_first, drop_incomplete, parse_timestamps
 from seriesguard.operators.series import BUCKET, number_series
 from seriesguard.sources.endpoint import flatten_records
@@ -105,28 +106,53 @@ def collect_summary(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def replay_pulls(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """Apply the usable pulls one by one in fetch_id order: for each, the
-    instants it added and the station's history size after it.
+ADDED_BY = "added_by"
 
-    Equivalent to running the collector once per pull: an instant is added
-    by the first usable pull that delivers it, unless it is stored.
+
+def replayed_history(stored: DataFrame, pulled: DataFrame) -> DataFrame:
+    """The history after all pulls, applied one by one in ``fetch_id`` order, with ``added_by``:
+    the pull that added the row, NULL for rows stored before.
+
+    ``pulled`` has the complete rows of the pulls (``complete_pull_rows``). Existing rows never
+    change, so an instant is added by the first pull that delivers it unless it is stored, and
+    the history after any pull is a filter on this table, see ``history_after``.
     """
-    rows = complete_pull_rows(responses).select(KEY, "fetch_id", TS).distinct()
-    pulls = rows.select(KEY, "fetch_id").distinct()
-    fresh = rows.join(stored.select(KEY, TS), on=[KEY, TS], how="left_anti")
-    credited = fresh.groupBy(KEY, TS).agg(F.min("fetch_id").alias("fetch_id"))
-    n_new = credited.groupBy(KEY, "fetch_id").agg(F.count(F.lit(1)).alias("n_new"))
-    n_stored = stored.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n_stored"))
-    upto = Window.partitionBy(KEY).orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, 0)
-    steps = (
-        pulls.join(n_new, on=[KEY, "fetch_id"], how="left")
-        .join(n_stored, on=KEY, how="left")
-        .withColumn("n_new", F.coalesce("n_new", F.lit(0).cast("bigint")))
-    )
-    return steps.select(
-        "fetch_id",
-        KEY,
-        "n_new",
-        (F.coalesce("_n_stored", F.lit(0).cast("bigint")) + F.sum("n_new").over(upto)).alias("n_history"),
-    )
+    first = dedupe_first(pulled, KEY, TS, PULL_ARRIVAL)
+    added = appended_rows(stored, first).select(*HISTORY_COLUMNS, F.col("fetch_id").alias(ADDED_BY))
+    return stored.select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(ADDED_BY)).unionByName(added)
+
+
+def history_after(history: DataFrame, fetch_id: int) -> DataFrame:
+    """The history as it was after the pull ``fetch_id`` had been applied."""
+    return history.where(F.col(ADDED_BY).isNull() | (F.col(ADDED_BY) <= fetch_id)).select(*HISTORY_COLUMNS)
+
+
+def replay_steps(history: DataFrame, pulled: DataFrame) -> DataFrame:
+    """For each pull with complete rows, the instants it added and the station's history size after it."""
+    counts = history.groupBy(KEY, ADDED_BY).agg(F.count(F.lit(1)).alias("n"))
+    pulls = pulled.select(KEY, F.col("fetch_id").alias(ADDED_BY)).distinct().withColumn("n", F.lit(0).cast("long"))
+    steps = counts.unionByName(pulls).groupBy(KEY, ADDED_BY).agg(F.sum("n").alias("n_new"))
+    upto = Window.partitionBy(KEY).orderBy(F.asc_nulls_first(ADDED_BY)).rowsBetween(Window.unboundedPreceding, 0)
+    sized = steps.withColumn("n_history", F.sum("n_new").over(upto))
+    return sized.where(F.col(ADDED_BY).isNotNull()).select(F.col(ADDED_BY).alias("fetch_id"), KEY, "n_new", "n_history")
+
+
+def revised_readings(stored: DataFrame, pulled: DataFrame) -> DataFrame:
+    """Stored values that the service has since revised or supplied: one row per measurement.
+
+    Of an instant that several pulls delivered, the last arrival counts. A missing value
+    (NULL or NaN) revises nothing.
+    """
+    last = Window.partitionBy(KEY, TS).orderBy(*[F.desc(c) for c in PULL_ARRIVAL])
+    served = pulled.withColumn("_nth", F.row_number().over(last)).where(F.col("_nth") == 1)
+
+    def values(df: DataFrame, name: str) -> DataFrame:
+        return df.select(KEY, TS, F.struct(*[nan_to_null(m).alias(m) for m in MEASUREMENTS]).alias(name))
+
+    both = values(served, "_served").join(values(stored, "_stored"), on=[KEY, TS])
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("measurement"), F.col(f"_stored.{m}").alias("stored"), F.col(f"_served.{m}").alias("served"))
+        for m in MEASUREMENTS
+    ])
+    changed = F.col("served").isNotNull() & (F.col("stored").isNull() | (F.col("stored") != F.col("served")))
+    return both.select(KEY, TS, F.inline(pairs)).where(changed)

@@ -383,6 +383,15 @@ STATEMENTS = {
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_history
         FROM pulls LEFT JOIN nn USING (station_id, fetch_id) LEFT JOIN ns USING (station_id)"""
     ),
+    "revised_readings": with_pulls(
+        """, last AS (SELECT * FROM pull_complete QUALIFY row_number() OVER (PARTITION BY station_id, ts ORDER BY fetch_id DESC, pos DESC) = 1),
+        """ + ",\n".join(
+            f"""v_{m} AS (SELECT station_id, ts, '{m}' AS measurement, CASE WHEN NOT isnan(c.{m}) THEN c.{m} END AS stored, l.{m} AS served
+             FROM clean c JOIN last l USING (station_id, ts) WHERE l.{m} IS NOT NULL AND NOT isnan(l.{m}))"""
+            for m in MEAS.split(", ")
+        ) + "\nSELECT * FROM (" + " UNION ALL ".join(f"SELECT * FROM v_{m}" for m in MEAS.split(", "))
+        + ") WHERE stored IS NULL OR stored <> served"
+    ),
     "stuck_sensors": "WITH " + CLEAN_CTE + """
         , marked AS (SELECT *, temperature IS DISTINCT FROM lag(temperature) OVER (PARTITION BY station_id ORDER BY ts) AS begins
                      FROM clean),

@@ -19,11 +19,16 @@ def records_column(body: str = "body") -> Column:
     """The records array of a body, NULL when the body is not usable JSON.
 
     The shape is judged apart from the fields: one that doesn't fit its type is
-    NULL and costs neither its record nor the pull.
+    NULL and costs neither its record nor the pull. Only a body that isn't valid
+    as it stands is read with its NaN tokens as text.
     """
-    quoted = F.regexp_replace(F.col(body), r"(:\s*)NaN(\s*[,}])", '$1"NaN"$2')
-    # In brackets, text that follows a valid value makes the whole invalid.
-    whole = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("]")))
+
+    def parsed(text: Column) -> Column:
+        # In brackets, text that follows a valid value makes the whole invalid.
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+    quoted = F.regexp_replace(F.col(body), r'((?<!\\)"\s*:\s*)NaN(\s*[,}])', '$1"NaN"$2')
+    whole = F.coalesce(parsed(F.col(body)), parsed(quoted))
     alone = F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1
     listed = F.when(
         alone,
@@ -40,7 +45,11 @@ def records_column(body: str = "body") -> Column:
 
 
 def with_records(responses: DataFrame) -> DataFrame:
-    """Add ``records`` and ``outcome`` (ok, empty, malformed, http_error)."""
+    """Add ``records`` and ``outcome`` (ok, empty, malformed, http_error).
+
+    A record that names a field twice has its last value; Spark's parser must be told so.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     r = responses.withColumn(
         "records", F.when(F.col("http_status") == 200, records_column("body"))
     )

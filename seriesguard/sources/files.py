@@ -55,9 +55,9 @@ def read_history(spark: SparkSession, location: str, schema: T.StructType = HIST
 def append_missing(spark: SparkSession, location: str, new: DataFrame) -> DataFrame:
     """Append the rows of ``new`` whose (station, instant) is not stored yet and
     return them; stored files are never rewritten, and a location without a
-    history gets one. Only the dates that ``new`` covers are read."""
-    new = _materialized(spark, new.select(*HISTORY_SCHEMA.names))
-    add = new
+    history gets one. Only the dates that ``new`` covers are read. ``new`` is read
+    more than once, so give a stored table if it is costly."""
+    add = new = new.select(*HISTORY_SCHEMA.names)
     if exists(spark, location):
         first, last = new.agg(F.min(reading_date()), F.max(reading_date())).first()
         stored = spark.read.schema(T.StructType([*HISTORY_SCHEMA.fields, T.StructField(DATE, T.DateType())])).parquet(location)

@@ -203,3 +203,43 @@ def test_instant_text_ends_where_it_ends(spark):
 
     texts = spark.createDataFrame([("2025-02-03 10:20:00\n",), ("2025-02-03 10:20:00",)], "t string")
     assert [r[0] is None for r in texts.select(parse_instant("t")).collect()] == [True, False]
+
+
+def test_text_like_a_number_token_and_repeated_names_leave_a_body_valid(spark, tmp_path):
+    # Made-up bodies.
+    bodies = [
+        (200, '{"records": [{"timestamp": "2024-03-01T10:00:00Z", "temperature": 1.5, "note": "was: NaN, now 1.5"}]}'),
+        (200, '[{"timestamp": "2024-03-01T10:10:00Z", "temperature": 1.0, "temperature": 2.5}]'),
+        (200, '[{"temperature": NaN , "timestamp": "was: NaN, lost"}]'),
+    ]
+    got = responses_from_files(spark, str(tmp_path), bodies)
+    assert [r.outcome for r in endpoint.endpoint_scan(got).orderBy("fetch_id").collect()] == ["ok"] * 3
+    flat = endpoint.flatten_records(got).orderBy("fetch_id").collect()
+    assert [r.temperature for r in flat[:2]] == [1.5, 2.5] and flat[2].temperature != flat[2].temperature
+    assert flat[2].timestamp == "was: NaN, lost"
+
+
+def test_the_history_after_each_pull_can_be_read_back(spark, tmp_path):
+    bodies = [(200, minutes(5, 8)), (200, minutes(0, 0)), (200, minutes(3, 9)), (200, minutes(6, 7)), (401, "{}"), (200, minutes(0, 12))]
+    pulled = collect.complete_pull_rows(responses_from_files(spark, str(tmp_path), bodies))
+    stored = collect.clean_pulls(responses_from_files(spark, str(tmp_path), [(200, minutes(4, 6))]))
+    history = collect.replayed_history(stored, pulled)
+    steps = [tuple(r) for r in collect.replay_steps(history, pulled).orderBy("fetch_id").collect()]
+    assert steps == [(1, "S1", 2, 4), (3, "S1", 2, 6), (4, "S1", 0, 6), (6, "S1", 6, 12)]
+    for fetch_id, _, _, n in steps:
+        assert collect.history_after(history, fetch_id).count() == n
+    assert collect.history_after(history, 0).count() == 2
+
+
+def test_only_the_last_served_value_revises_a_stored_one(spark, tmp_path):
+    def at(minute, **values):
+        return dict(REC, timestamp=f"2024-03-01T10:{minute:02}:00Z", **values)
+
+    stored = collect.clean_pulls(responses_from_files(spark, str(tmp_path), [
+        (200, json.dumps([at(0, rain_mm=None), at(1), at(2, humidity=0.0)]))]))
+    served = collect.complete_pull_rows(responses_from_files(spark, str(tmp_path), [
+        (200, json.dumps([at(0, temperature=1.0), at(1), at(5)])),
+        (200, json.dumps([at(0, temperature=2.0), at(0, temperature=3.0, pressure=None), at(2, humidity=-0.0)])),
+    ]))
+    got = {(r.ts.minute, r.measurement): (r.stored, r.served) for r in collect.revised_readings(stored, served).collect()}
+    assert got == {(0, "temperature"): (11.5, 3.0), (0, "rain_mm"): (None, 0.0)}
