@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesguard.operators import cleaning, collect, detectors, forest, gaps, neighbours, stats
+from seriesguard.operators.evaluation import compare_detectors as compare
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
+from seriesguard.operators.repair import repair_series as repair
 from seriesguard.operators.series import equal_runs
 from seriesguard.plans import collection, detection
 from seriesguard.plans.scoring import rule_report, score_series
@@ -229,6 +231,11 @@ def confidence_tiers(spark: SparkSession, tables: str) -> DataFrame:
     return voted(spark, tables).select(KEY, TS, "votes", "tier")
 
 
+def repair_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading with a temperature that later analyses can rely on."""
+    return repair(voted(spark, tables).select(KEY, TS, POS, VALUE, "votes"))
+
+
 def detection_input(spark: SparkSession, tables: str, bucket: str | None = None, key: str | None = None,
                     scheme: str = "s3a") -> DataFrame:
     """The series the detection job scores, by the first source available:
@@ -325,6 +332,13 @@ def evaluate_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     return sweep(inject_spikes(clean_series(spark, tables)), DEFAULTS.sweep_ks)
 
 
+def compare_detectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Recall and false alarms of all five detectors and their vote on the same injected spikes."""
+    injected = inject_spikes(clean_series(spark, tables))
+    spiked = detection.materialize(injected.select(KEY, TS, POS, F.col("spiked").alias(VALUE), "is_injected"), "spiked")
+    return compare(detection.detect(spiked))
+
+
 # Collection -------------------------------------------------------------------
 
 

@@ -178,3 +178,33 @@ def equal_runs(df: DataFrame, value: str, min_rows: int, keys=KEY, ts: str = TS,
     return joined(across, [*ks, CHUNK]).where(F.col("_n") >= min_rows).select(
         *ks, F.col("_first").alias("first_ts"), F.col("_last").alias("last_ts"), F.col("_n").alias("n_rows"), value
     )
+
+
+def nearest_rows(df: DataFrame, good: Column, row: Column, keys=KEY, pos: str = POS,
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``earlier`` and ``later``: ``row`` of the nearest good rows before and after each row
+    (its own where it is good), NULL if there is none, however far they are.
+
+    Within a chunk of positions a window finds them. What a chunk lacks comes from a table
+    of the first and last good row of each chunk.
+    """
+    ks = _keys(keys)
+    chunked = df.withColumn(CHUNK, F.floor(F.col(pos) / F.lit(chunk_rows))).withColumn("_row", F.when(good, row))
+    ends = chunked.where(F.col("_row").isNotNull()).groupBy(*ks, CHUNK).agg(
+        F.min_by("_row", pos).alias("_first"), F.max_by("_row", pos).alias("_last")
+    )
+    chunks = chunked.select(*ks, CHUNK).distinct().join(ends, on=[*ks, CHUNK], how="left")
+    of_series = Window.partitionBy(*ks).orderBy(CHUNK)
+    around = chunks.select(
+        *ks, CHUNK,
+        F.last("_last", True).over(of_series.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.first("_first", True).over(of_series.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
+    )
+    w = Window.partitionBy(*ks, CHUNK).orderBy(pos)
+    earlier = F.last("_row", True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.first("_row", True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    found = chunked.withColumn("earlier", earlier).withColumn("later", later).join(around, on=[*ks, CHUNK])
+    return (
+        found.withColumn("earlier", F.coalesce("earlier", "_before")).withColumn("later", F.coalesce("later", "_after"))
+        .drop(CHUNK, "_row", "_before", "_after")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seriesguard.operators.cleaning import number_series
 from seriesguard.operators.gaps import history_gaps, reading_intervals
 from seriesguard.operators.neighbours import nearest_stations, neighbour_check, placed_stations
+from seriesguard.operators.repair import repair_series
 from seriesguard.operators.series import equal_runs
 from seriesguard.operators.stats import exact_quantile
 
@@ -114,3 +115,14 @@ def test_a_fault_stands_out_against_neighbours(spark):
     assert [(r.station_id, r.bucket_start.hour) for r in got if r.neighbour_anom] == [("a", 6)]
     (alone,) = [r for r in got if r.n_neighbours == 0]
     assert alone.station_id == "d" and alone.neighbour_median is alone.diff is alone.diff_z is None
+
+
+@pytest.mark.parametrize("chunk_rows", [2, 3, 1000])
+def test_replaced_values_lie_on_a_line_between_good_ones(spark, chunk_rows):
+    values = [99.0, 10.0, 70.0, 5.0, 5.0, 5.0, 5.0, 22.0, 60.0, 1.0]
+    votes = [0, 1, 0, 2, 3, 4, 5, 0, 1, 2]
+    rows = series(spark, values).join(spark.createDataFrame(list(enumerate(votes)), "pos long, votes int"), "pos")
+    got = [r.repaired for r in repair_series(rows, chunk_rows=chunk_rows).orderBy("ts").collect()]
+    assert got == pytest.approx([10, 10, 12, 14, 16, 18, 20, 22, 60, 60])
+    (none,) = repair_series(series(spark, [-999.9]).withColumn("votes", F.lit(0))).collect()
+    assert none.replaced and none.repaired is None
