@@ -129,6 +129,10 @@ def resample_mean(spark: SparkSession, tables: str) -> DataFrame:
     return stats.resample_mean(clean_rows(spark, tables))
 
 
+def daily_weather(spark: SparkSession, tables: str) -> DataFrame:
+    return stats.daily_weather(clean_rows(spark, tables), table(spark, tables, "stations"))
+
+
 def noise_profile(spark: SparkSession, tables: str) -> DataFrame:
     clean = clean_series(spark, tables)
     return stats.noise_profile(detectors.step_change(clean), stats.resample_mean(clean))

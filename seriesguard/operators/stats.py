@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesguard.functions.columns import hour_start, rint2
-from seriesguard.spec import DEFAULTS, KEY, TS, VALUE
+from seriesguard.functions.columns import day_bucket, hour_start, nan_to_null, rint2
+from seriesguard.spec import DEFAULTS, KEY, RANGE_BOUNDS, TS, VALUE
 
 APPROX_ACCURACY = 10_000
 
@@ -198,3 +198,33 @@ def noise_profile(stepped: DataFrame, hourly: DataFrame, keys=KEY, value: str =
         F.median("_step").alias("median_step"),
     )
     return raw.unionByName(hourly_p)
+
+
+def daily_weather(clean: DataFrame, stations: DataFrame, ts: str = TS) -> DataFrame:
+    """Each registered station's weather by calendar day in its own time zone (UTC if it names none).
+
+    Each measurement counts where it is plausible, whatever the reading's others are.
+    """
+    known = list(clean.sparkSession.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    zones = stations.select(KEY, F.when(F.col("local_tz").isin(known), F.col("local_tz")).alias("_zone"))
+    # The instant moved by the zone's offset has the local date as its UTC date, whatever the session's zone.
+    moved = F.from_utc_timestamp(F.col(ts), F.coalesce("_zone", F.lit("UTC")))
+    day = F.date_from_unix_date(day_bucket(moved).cast("int"))
+
+    def usable(name: str):
+        low, high = RANGE_BOUNDS.get(name, (None, None))
+        v = nan_to_null(name)
+        inside = F.lit(True)
+        if low is not None:
+            inside = inside & (v >= low)
+        if high is not None:
+            inside = inside & (v <= high)
+        return F.when(inside, v)
+
+    return clean.join(zones, on=KEY).groupBy(KEY, day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min(usable("temperature")).alias("temperature_min"), F.max(usable("temperature")).alias("temperature_max"),
+        F.avg(usable("temperature")).alias("temperature_mean"), F.avg(usable("humidity")).alias("humidity_mean"),
+        F.avg(usable("pressure")).alias("pressure_mean"), F.max(usable("wind_speed")).alias("wind_speed_max"),
+        F.sum(usable("rain_mm")).alias("rain_mm"),
+    )

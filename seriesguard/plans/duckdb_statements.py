@@ -392,6 +392,19 @@ STATEMENTS = {
         ) + "\nSELECT * FROM (" + " UNION ALL ".join(f"SELECT * FROM v_{m}" for m in MEAS.split(", "))
         + ") WHERE stored IS NULL OR stored <> served"
     ),
+    "daily_weather": "WITH " + CLEAN_CTE + """
+        SELECT station_id,
+          CAST((ts AT TIME ZONE 'UTC') AT TIME ZONE
+            (CASE WHEN local_tz IN (SELECT name FROM pg_timezone_names()) THEN local_tz ELSE 'UTC' END) AS DATE) AS day,
+          count(*) AS n_readings,
+          min(temperature) FILTER (WHERE temperature BETWEEN -50 AND 60) AS temperature_min,
+          max(temperature) FILTER (WHERE temperature BETWEEN -50 AND 60) AS temperature_max,
+          avg(temperature) FILTER (WHERE temperature BETWEEN -50 AND 60) AS temperature_mean,
+          avg(humidity) FILTER (WHERE humidity BETWEEN 0 AND 100) AS humidity_mean,
+          avg(pressure) FILTER (WHERE pressure BETWEEN 870 AND 1085) AS pressure_mean,
+          max(wind_speed) FILTER (WHERE wind_speed >= 0 AND NOT isnan(wind_speed)) AS wind_speed_max,
+          sum(rain_mm) FILTER (WHERE NOT isnan(rain_mm)) AS rain_mm
+        FROM clean JOIN stations USING (station_id) GROUP BY 1, 2""",
     "stuck_sensors": "WITH " + CLEAN_CTE + """
         , marked AS (SELECT *, temperature IS DISTINCT FROM lag(temperature) OVER (PARTITION BY station_id ORDER BY ts) AS begins
                      FROM clean),

@@ -4,6 +4,7 @@ of rows with a tolerance on doubles; used by the tests."""
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ def spark_frame(df: DataFrame) -> pd.DataFrame:
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return ("null",)
-    if isinstance(v, (pd.Timestamp, np.datetime64)):
+    if isinstance(v, (date, np.datetime64)):  # instants and days
         t = pd.Timestamp(v)
         if t.tzinfo is not None:
             t = t.tz_convert("UTC").tz_localize(None)
