@@ -27,13 +27,15 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesguard.llm.common import table, utf8
+from seriesguard.llm.common import settled, table, utf8
 from seriesguard.llm.lexicon import Lexicon, compile_lexicon
 from seriesguard.session import ship_package
 
 # A word is frequent from this share of all words on, so there are at most 2**16.
 FREQUENT_SHARE = 2.0**-16
-CACHED_WORDS = 1 << 19
+CACHED_BYTES = 48 << 20  # of encoded pieces in a worker, about
+ENTRY_BYTES = 400  # of a piece and its words, with their ids
+COUNTED_WORDS = 1 << 17  # different ones that a worker counts at a time
 ROWS_AT_ONCE = 256
 
 # The byte-level split: contractions, then letters, digits or other signs with
@@ -195,7 +197,7 @@ class Encoder(dict):
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as int32 bytes."""
-        if len(self) > CACHED_WORDS:
+        if (len(self) + len(self.words)) * ENTRY_BYTES // 2 > CACHED_BYTES:
             self.clear()
             self.words.clear()
         cut = [self.cut(t.decode("utf-8", "replace")) for t in texts]
@@ -206,27 +208,33 @@ class Encoder(dict):
 def frequent_words(docs: DataFrame, share: float = FREQUENT_SHARE) -> list[bytes]:
     """Words that are at least ``share`` of all words of ``docs``, at most ``1 / share``.
 
-    A word with that share of all words has it in some partition too, so each
-    partition passes on only its own frequent words.
+    A word with that share of all words has it in some slice of them too, so each
+    slice passes on only its own frequent words.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch["bytes"].to_pylist():
-                seen.update(text.split(b" "))
+    def frequent(seen: Counter) -> pa.RecordBatch:
         total = seen.total()
         rows = [(w, n) for w, n in seen.items() if n >= share * total and w]
         words, counts = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array([*words, b""], pa.binary()), pa.array([*counts, total], pa.int64())], ["word", "n"]
         )
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for text in batch["bytes"]:
+                seen.update((text.as_py() or b"").split(b" "))
+                if len(seen) > COUNTED_WORDS:
+                    yield frequent(seen)
+                    seen.clear()
+        yield frequent(seen)
+
     counts = docs.select(utf8(docs["text"]).alias("bytes")).mapInArrow(count, "word binary, n long")
-    sums = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    found = {bytes(r["word"]): r["n"] for r in sums.collect()}
-    total = found.pop(b"", 0)
-    return [b" " + w for w, n in found.items() if n >= share * total]
+    sums = settled(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    total = sums.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
+    found = sums.where((F.col("n") >= share * total) & (F.length("word") > 0)).collect()
+    return [b" " + bytes(r["word"]) for r in found]
 
 
 @lru_cache(maxsize=1)

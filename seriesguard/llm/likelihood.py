@@ -3,8 +3,8 @@
 All words of the training documents are counted. The most frequent are tokens of
 the recurrent model (see ``recurrent``); every other word is its token "rare",
 times the word's share of the rare words' counts. So each text, whatever its
-words, has a probability. Counts of rare words are joined to the texts that hold
-them and never gathered in one place.
+words, has a probability. Every task gets a list of frequent words with their counts; those
+of all other words are joined to the texts that hold them and never gathered in one place.
 
 The recurrent weights are trained on all training documents, in rounds that take
 a share of them each: every task trains the shared weights on its own texts, and
@@ -27,6 +27,7 @@ from seriesguard.llm.common import seeded, settled, table, utf8
 from seriesguard.llm.recurrent import Recurrent
 from seriesguard.session import ship_package
 
+LISTED = 1 << 17  # words whose counts every task gets: most word occurrences, in some MB
 LEAST_SHARE = 2.0**-12  # of all tokens, for a word to be a token of the model
 ROUNDS = 4
 TRAINER = 1_000_000  # tokens for each task that trains, at least
@@ -100,14 +101,16 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = settled(training.mapInArrow(_count_words, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c")).where("c > 0"))
     sums = counts.agg(F.sum("c").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = sums["tokens"] or 0, sums["distinct"]
-    frequent = {bytes(r["word"]): r["c"] for r in counts.where(F.col("c") >= max(1, tokens) * LEAST_SHARE).collect()}
-    ends = frequent.pop(b"", 0) or (counts.where(F.length("word") == 0).agg(F.sum("c")).first()[0] or 0)
-    words = sorted(frequent, key=lambda w: (-frequent[w], w))
-    ids = {w: i for i, w in enumerate(words, 2)}
-    known = np.array([ends, 0, *(frequent[w] for w in words)], float)
-    rare_tokens, rare_words = tokens - known.sum(), distinct - (ends > 0) - len(words)
+    ends = counts.where(F.length("word") == 0).agg(F.sum("c")).first()[0] or 0
+    most = counts.where(F.length("word") > 0).orderBy(F.desc("c"), "word").limit(LISTED).collect()
+    listed = np.array([ends, 0, *(r["c"] for r in most)], float)
+    modelled = 2 + int((listed[2:] >= max(1, tokens) * LEAST_SHARE).sum())  # tokens of the model; they come first
+    known = listed[:modelled].copy()
+    rare_tokens, rare_words = tokens - known.sum(), distinct - (ends > 0) - (modelled - 2)
     known[RARE] = rare_tokens
     model = Recurrent.start((known + 0.5) / (known + 0.5).sum())
+    words = docs.sparkSession.sparkContext.broadcast([bytes(r["word"]) for r in most])
+    ids = {w: i for i, w in enumerate(words.value[: modelled - 2], 2)}
 
     def as_ids(text: bytes) -> np.ndarray:
         return np.array([*(ids.get(w, RARE) for w in text.lower().split()), END], np.int64)
@@ -119,24 +122,27 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     # A rare word's share of the token "rare"; half a count is left for unseen words.
     of_rare = log10(rare_tokens + 0.5 * rare_words + 0.5)
     of_all = log10(tokens + 0.5 * (distinct + 1))
-    base = np.log10(known + 0.5)
-    seen = known > 0
+    base = np.log10(listed + 0.5)
+    base[RARE] = 0.0  # words that aren't listed are added later
+    beside = np.where(np.arange(len(listed)) < modelled, 0.0, base - of_rare)  # what a listed word adds to the token "rare"
+    seen = listed > 0
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {w: i for i, w in enumerate(words.value, 2)}
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
                 split = [t.lower().split() for t in batch["bytes"].to_pylist()]
-                coded = [np.array([*(ids.get(w, RARE) for w in t), END], np.int64) for t in split]
-                rare = [[w for w in t if w not in ids] for t in split]
-                plain = [c[c != RARE] for c in coded]
+                found = [np.array([*(places.get(w, RARE) for w in t), END], np.int64) for t in split]
+                rare = [[w for w in t if w not in places] for t in split]
+                recurrent = model.log_likelihoods([np.where(f < modelled, f, RARE) for f in found]) / log(10)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"], batch["held_out"],
-                        pa.array([len(c) for c in coded], pa.int64()),
-                        pa.array([int(seen[c].sum()) for c in plain], pa.int64()),
-                        pa.array([float(base[c].sum()) for c in plain], pa.float64()),
-                        pa.array(model.log_likelihoods(coded) / log(10), pa.float64()),
+                        pa.array([len(f) for f in found], pa.int64()),
+                        pa.array([int(seen[f].sum()) for f in found], pa.int64()),
+                        pa.array([float(base[f].sum()) for f in found], pa.float64()),
+                        pa.array(recurrent + [float(beside[f].sum()) for f in found], pa.float64()),
                         pa.array(rare, pa.list_(pa.binary())),
                     ],
                     names=["doc_id", "held_out", "n_tokens", "n_frequent", "base", "recurrent", "rare"],

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 WINDOW = 16
-STREAMS = 64
+STREAMS = 512
 FLUSH = 1 << 15  # states whose output is computed at once
 
 
@@ -63,9 +63,9 @@ class Recurrent:
         new = np.tanh(x[:, 2 * n :] + reset * u[:, 2 * n :])
         return new + keep * (h - new), (tokens, h, keep, reset, new, u[:, 2 * n :])
 
-    def output(self, h: np.ndarray, tokens: np.ndarray, grads: dict | None = None) -> np.ndarray:
+    def output(self, h: np.ndarray, tokens: np.ndarray, grads: dict | None = None, real: np.ndarray | None = None) -> np.ndarray:
         """Natural log-probability of each row's next token. With ``grads``, adds
-        the weights' gradients to it and returns that of the states instead."""
+        the weights' gradients of the rows that are ``real`` to it and returns that of the states instead."""
         p, of_class, word = self.p, tokens // self.width, tokens % self.width
         rows = np.arange(len(tokens))
         log_class = _log_softmax(h @ p["to_class"] + p["class_bias"])
@@ -73,6 +73,7 @@ class Recurrent:
         if grads is not None:
             error = -np.exp(log_class)
             error[rows, of_class] += 1
+            error *= real[:, None]
             grads["to_class"] += h.T @ error
             grads["class_bias"] += error.sum(axis=0)
             found = error @ p["to_class"].T
@@ -86,6 +87,7 @@ class Recurrent:
             else:
                 error = -np.exp(log_word)
                 error[rows[: len(at)], word[at]] += 1
+                error *= real[at, None]
                 grads["to_word"][c] += h[at].T @ error
                 grads["word_bias"][c] += error.sum(axis=0)
                 found[at] += error @ p["to_word"][c].T
@@ -97,7 +99,10 @@ class Recurrent:
             return
         line = np.concatenate([np.zeros(1, np.int64), *texts])
         streams = max(1, min(STREAMS, len(line) // (2 * WINDOW)))
-        steps = (len(line) - 1) // streams
+        steps = -(-(len(line) - 1) // streams)
+        # What fills up the last stream isn't learned from.
+        real = (np.arange(streams * steps) < len(line) - 1).astype(np.float32).reshape(streams, steps)
+        line = np.pad(line, (0, streams * steps + 1 - len(line)))
         before, after = (line[i : i + streams * steps].reshape(streams, steps) for i in (0, 1))
         h = np.zeros((streams, len(self.p["back"])), np.float32)
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
@@ -110,7 +115,7 @@ class Recurrent:
                 states.append(h)
                 kept.append(needs)
             grads = {k: np.zeros_like(v) for k, v in self.p.items()}
-            of_states = self.output(np.concatenate(states), after[:, at : at + WINDOW].T.ravel(), grads)
+            of_states = self.output(np.concatenate(states), after[:, at : at + WINDOW].T.ravel(), grads, real[:, at : at + WINDOW].T.ravel())
             of_states = of_states.reshape(len(states), streams, n)
             back = np.zeros_like(h)
             for i in range(len(states) - 1, -1, -1):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -235,6 +236,22 @@ def test_likelihood_is_a_probability_and_beats_counts(spark, no_documents):
     assert likelihood.score(no_documents, F.lit(False)).count() == 0
 
 
+@pytest.mark.parametrize("listed", [3, 1 << 17])
+def test_base_scores_equal_a_plain_count(spark, odd_documents, monkeypatch, listed):
+    monkeypatch.setattr(likelihood, "LISTED", listed)
+    rows = [(r["doc_id"], (r["text"] or "").encode().lower().split()) for r in odd_documents.collect()]
+    held_out = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
+    counts = Counter(w for i, t in rows if i is None or i % 5 != 1 for w in [*t, b""])
+    n, distinct = counts.total(), len(counts)
+    want = sorted(
+        (str(i), len(t) + 1, sum(counts[w] > 0 for w in [*t, b""]), n,
+         round(sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (distinct + 1))) for w in [*t, b""]), 4))
+        for i, t in rows
+    )
+    got = likelihood.score(odd_documents, held_out).collect()
+    assert sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4)) for r in got) == want
+
+
 def test_recurrent_output_sums_to_one():
     model = Recurrent.start(np.full(10, 0.1))
     model.train([np.array([2, 3, 4, 0] * 60)])
