@@ -13,8 +13,10 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, most: int
     """Rows of ``docs`` with their ``label`` as column ``wanted`` (0 or 1), of at most ``most`` labelled ids.
 
     The ids are the first by a seeded draw. An id labelled more than once takes
-    its largest label; a missing label counts as none.
+    its largest label; a missing label counts as none. A column of ``docs`` that has one of the
+    names used here isn't returned.
     """
+    docs = docs.drop("wanted", "labelled_id")
     ids = (
         labels.where(labels["doc_id"].isNotNull() & labels[label].isNotNull())
         .groupBy(labels["doc_id"].alias("labelled_id"))

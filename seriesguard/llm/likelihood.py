@@ -20,7 +20,7 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seriesguard.llm.common import seeded, settled, table, utf8
@@ -48,6 +48,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "c"])
 
 
+def _most_frequent(counts: DataFrame, n: int) -> list[Row]:
+    """The most frequent words (``word``, ``c``), at most ``n``: all with a count that few enough words reach.
+
+    That count is found from a histogram of counts with 20 bins for each doubling.
+    """
+    size = F.floor(F.log2("c") * 20)
+    sizes = sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True)
+    least, reached = None, 0
+    for r in sizes:
+        reached += r["count"]
+        if reached > n:
+            break
+        least = r["size"]
+    return [] if least is None else counts.where(size >= least).collect()
+
+
 def _trained(model: Recurrent, training: DataFrame, as_ids: Callable[[bytes], np.ndarray], rate: float, last: float) -> Recurrent:
     """The mean, by tokens, of what ``model`` becomes in each partition of ``training``."""
 
@@ -102,7 +118,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     sums = counts.agg(F.sum("c").alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
     tokens, distinct = sums["tokens"] or 0, sums["distinct"]
     ends = counts.where(F.length("word") == 0).agg(F.sum("c")).first()[0] or 0
-    most = counts.where(F.length("word") > 0).orderBy(F.desc("c"), "word").limit(LISTED).collect()
+    most = sorted(_most_frequent(counts.where(F.length("word") > 0), LISTED), key=lambda r: (-r["c"], r["word"]))
     listed = np.array([ends, 0, *(r["c"] for r in most)], float)
     modelled = 2 + int((listed[2:] >= max(1, tokens) * LEAST_SHARE).sum())  # tokens of the model; they come first
     known = listed[:modelled].copy()
@@ -134,7 +150,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 batch = whole.slice(at, 2048)
                 split = [t.lower().split() for t in batch["bytes"].to_pylist()]
                 found = [np.array([*(places.get(w, RARE) for w in t), END], np.int64) for t in split]
-                rare = [[w for w in t if w not in places] for t in split]
+                rare = [[t[i] for i in np.flatnonzero(f == RARE).tolist()] for t, f in zip(split, found)]
                 recurrent = model.log_likelihoods([np.where(f < modelled, f, RARE) for f in found]) / log(10)
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -31,14 +31,25 @@ MOST_CENTRES = 1024
 CELL, SHARD, ASKED = 1500, 4000, 4096  # vectors to a centre, in a shard, asked at once
 
 
+def _with(value: Column, then) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def unit_vector(vector: Column) -> Column:
     """The vector at length 1; null if it or a component is missing, not finite, or all are zero."""
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+
+    def by_length(scaled: Column) -> Column:
+        length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
+        return _with(length, lambda n: F.transform(scaled, lambda x: x / n))
+
+    def by_largest(wide: Column) -> Column:
+        most = F.array_max(F.transform(wide, lambda x: F.abs(x)))
+        return _with(most, lambda m: F.when(m > 0, _with(F.transform(wide, lambda x: x / m), by_length)))
+
     wide = F.transform(vector, lambda x: x.cast("double"))
-    most = F.array_max(F.transform(wide, lambda x: F.abs(x)))
-    scaled = F.transform(wide, lambda x: x / most)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
-    return F.when(F.coalesce(sound & (most > 0), F.lit(False)), F.transform(scaled, lambda x: x / length))
+    return F.when(F.coalesce(sound, F.lit(False)), _with(wide, by_largest))
 
 
 def _matrix(rows: pd.Series) -> np.ndarray:

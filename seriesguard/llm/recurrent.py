@@ -117,17 +117,21 @@ class Recurrent:
             grads = {k: np.zeros_like(v) for k, v in self.p.items()}
             of_states = self.output(np.concatenate(states), after[:, at : at + WINDOW].T.ravel(), grads, real[:, at : at + WINDOW].T.ravel())
             of_states = of_states.reshape(len(states), streams, n)
-            back = np.zeros_like(h)
+            back, of_tokens = np.zeros_like(h), []
             for i in range(len(states) - 1, -1, -1):
                 tokens, old, keep, reset, new, u = kept[i]
                 g = of_states[i] + back
                 g_new = g * (1 - keep) * (1 - new * new)
                 g_keep = g * (old - new) * keep * (1 - keep)
                 g_reset = g_new * u * reset * (1 - reset)
-                np.add.at(grads["of_token"], tokens, np.concatenate([g_keep, g_reset, g_new], axis=1))
+                of_tokens.append((tokens, np.concatenate([g_keep, g_reset, g_new], axis=1)))
                 g_u = np.concatenate([g_keep, g_reset, g_new * reset], axis=1)
                 grads["back"] += old.T @ g_u
                 back = g * keep + g_u @ self.p["back"].T
+            tokens, rows = map(np.concatenate, zip(*of_tokens))
+            order = np.argsort(tokens, kind="stable")
+            present, starts = np.unique(tokens[order], return_index=True)
+            grads["of_token"][present] = np.add.reduceat(rows[order], starts)
             scale = rate + (last - rate) * turn / len(windows)
             for k, g in grads.items():
                 g /= streams * len(states)

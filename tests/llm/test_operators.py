@@ -336,3 +336,11 @@ def test_tables_keep_all_rows(spark, small_tables):
     docs = spark.read.parquet(os.path.join(small_tables, "documents.parquet"))
     for query in (sharding.shard_documents, mixing.mix_documents, toxicity.score_toxicity):
         assert query(spark, small_tables).count() == docs.count()
+
+
+def test_documents_may_have_columns_named_as_working_ones(spark):
+    docs = documents(spark, [(i, "good words here" if i % 2 else "bad words there", "a") for i in range(40)])
+    labels = spark.createDataFrame([(i, i % 2, 1 - i % 2) for i in range(30)], "doc_id long, quality int, toxic int")
+    clashing = docs.withColumn("wanted", F.lit("x")).withColumn("labelled_id", F.lit(1.5))
+    assert toxicity.without_toxic(clashing, labels).columns == clashing.columns
+    assert quality.good_documents(clashing, labels).columns == clashing.columns
