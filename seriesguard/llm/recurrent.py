@@ -14,6 +14,7 @@ import numpy as np
 
 WINDOW = 16
 STREAMS = 512
+UPDATES = 96  # of the weights in a pass, at least; fewer tokens go through fewer streams
 FLUSH = 1 << 15  # states whose output is computed at once
 
 
@@ -98,7 +99,7 @@ class Recurrent:
         if not texts:
             return
         line = np.concatenate([np.zeros(1, np.int64), *texts])
-        streams = max(1, min(STREAMS, len(line) // (2 * WINDOW)))
+        streams = max(1, min(STREAMS, len(line) // (UPDATES * WINDOW)))
         steps = -(-(len(line) - 1) // streams)
         # What fills up the last stream isn't learned from.
         real = (np.arange(streams * steps) < len(line) - 1).astype(np.float32).reshape(streams, steps)
