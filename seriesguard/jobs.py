@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesguard.operators import cleaning, collect, detectors, forest, gaps, neighbours, stats
+from seriesguard.operators import cleaning, collect, detectors, forecast, forest, gaps, neighbours, stats
 from seriesguard.operators.evaluation import compare_detectors as compare
 from seriesguard.operators.evaluation import evaluate, inject_spikes, sweep
+from seriesguard.operators.evaluation import grain_recall as recall_by_grain
 from seriesguard.operators.repair import repair_series as repair
 from seriesguard.operators.series import equal_runs
 from seriesguard.plans import collection, detection
@@ -144,12 +145,34 @@ def stuck_sensors(spark: SparkSession, tables: str) -> DataFrame:
     return runs.select(KEY, "first_ts", "last_ts", F.col("n_rows").alias("n_readings"), VALUE)
 
 
-def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
-    """Hours in which a station departs from its nearest neighbours far more than it usually does."""
+def hourly_and_neighbours(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """The hourly means of all placed stations, and each one's nearest neighbours."""
     hourly = detection.materialize(stats.resample_mean(clean_rows(spark, tables)), "hourly")
     placed = neighbours.placed_stations(table(spark, tables, "stations")).join(hourly, on=KEY, how="left_semi")
-    nearest = neighbours.nearest_stations(detection.materialize(placed, "placed"))
-    return neighbours.neighbour_check(hourly.join(placed, on=KEY, how="left_semi"), nearest)
+    placed = detection.materialize(placed, "placed")
+    return hourly.join(placed, on=KEY, how="left_semi"), neighbours.nearest_stations(placed)
+
+
+def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours in which a station departs from its nearest neighbours far more than it usually does."""
+    return neighbours.neighbour_check(*hourly_and_neighbours(spark, tables))
+
+
+def trend_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """When each station's level broke away from its neighbours', as after moving a sensor."""
+    return neighbours.trend_breaks(*hourly_and_neighbours(spark, tables))
+
+
+def forecast_temperature(spark: SparkSession, tables: str) -> DataFrame:
+    """Forecasts of the last fifth of all hourly temperatures. The average errors of the forecasts and of
+    repeating the hour before are written beside them, to ``errors`` in the run's folder."""
+    hourly = detection.materialize(forecast.plausible_hours(clean_rows(spark, tables)), "hourly")
+    features = detection.materialize(forecast.hourly_features(hourly), "features")
+    location = new_location(spark, "forecast")
+    forecast.forecast_hours(features, forecast.first_test_hour(hourly)).write.parquet(f"{location}/hours")
+    forecasts = spark.read.parquet(f"{location}/hours")
+    forecast.forecast_errors(forecasts).write.parquet(f"{location}/errors")
+    return forecasts
 
 
 # Detectors ------------------------------------------------------------------
@@ -343,6 +366,11 @@ def compare_detectors(spark: SparkSession, tables: str) -> DataFrame:
     return compare(detection.detect(spiked))
 
 
+def grain_recall(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether raw readings or hourly means show more faults of a given length."""
+    return recall_by_grain(clean_series(spark, tables), detection.materialize)
+
+
 # Collection -------------------------------------------------------------------
 
 

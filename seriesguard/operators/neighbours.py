@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesguard.functions.columns import flag, is_missing, safe_ratio
+from seriesguard.functions.columns import day_bucket, flag, is_missing, safe_ratio
 from seriesguard.spec import DEFAULTS, KEY
 
 NEIGHBOURS = 5
@@ -103,3 +103,45 @@ def neighbour_check(hourly: DataFrame, neighbours: DataFrame, k: float = DEFAULT
         KEY, "bucket_start", "mean", F.coalesce("n_neighbours", F.lit(0)).alias("n_neighbours"), "neighbour_median", "diff",
         z.alias("diff_z"), flag(F.abs(z) > k).alias("neighbour_anom"),
     )
+
+
+def trend_breaks(hourly: DataFrame, neighbours: DataFrame, min_hours: int = 18, flat: float = DEFAULTS.flat_std) -> DataFrame:
+    """When each station's level broke away from its neighbours', and by how much.
+
+    Each day's offset from the neighbours is the median over all hours and neighbours, less what is
+    usual for the pair. Of all ways to split a station's days in two, that with the greatest
+    ``strength`` (days times squared mean z-score, of both sides) gives ``break_date`` and ``shift``.
+    Days with offsets in fewer than ``min_hours`` hours don't count. ``hourly`` is read twice.
+    """
+    means = hourly.select(KEY, "bucket_start", "mean")
+    theirs = means.select(F.col(KEY).alias("neighbour"), "bucket_start", F.col("mean").alias("_theirs"))
+    both = neighbours.select(KEY, "neighbour").join(means, on=KEY).join(theirs, on=["neighbour", "bucket_start"])
+    apart = F.col("mean") - F.col("_theirs")
+    # A pair has one row for each common hour, so its window is bounded by the time span.
+    offsets = both.select(
+        KEY, "bucket_start", day_bucket("bucket_start").cast("int").alias("_day"),
+        (apart - F.median(apart).over(Window.partitionBy(KEY, "neighbour"))).alias("_offset"),
+    )
+    days = offsets.groupBy(KEY, "_day").agg(
+        F.median("_offset").alias("_offset"), F.size(F.collect_set("bucket_start")).alias("_hours")
+    ).where(F.col("_hours") >= min_hours)
+    station = Window.partitionBy(KEY)
+    in_order = station.orderBy("_day")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    scored = days.select(
+        KEY, "_day", "_offset", F.count(F.lit(1)).over(station).alias("n_days"), F.avg("_offset").over(station).alias("_mean"),
+        F.stddev_samp("_offset").over(station).alias("_s"), F.lead("_day").over(in_order).alias("_next"),
+        F.row_number().over(in_order).alias("_k"),
+    ).where(F.col("_s") >= flat).withColumn("_apart", F.col("_offset") - F.col("_mean"))
+    j = F.col("n_days") - F.col("_k")
+    splits = (
+        scored.withColumn("_early", F.sum("_apart").over(upto)).withColumn("_late", F.sum("_apart").over(station) - F.col("_early"))
+        .where(F.col("_next").isNotNull())
+        .withColumn("_strength", (F.pow("_early", F.lit(2)) / F.col("_k") + F.pow("_late", F.lit(2)) / j) / F.pow("_s", F.lit(2)))
+        .withColumn("_shift", F.col("_late") / j - F.col("_early") / F.col("_k"))
+        .withColumn("strength", F.max("_strength").over(station))
+    )
+    ties = splits.where(F.col("_strength") >= F.col("strength") * (1 - 1e-9))
+    return ties.groupBy(KEY, "n_days", "strength").agg(F.min(F.struct("_next", "_shift")).alias("_first")).select(
+        KEY, "n_days", F.date_from_unix_date("_first._next").alias("break_date"), F.col("_first._shift").alias("shift"), "strength"
+    )

@@ -435,6 +435,56 @@ STATEMENTS = {
              FROM compared WINDOW s AS (PARTITION BY station_id))
         SELECT *, coalesce(abs(diff_z) > 3, false) AS neighbour_anom FROM scored"""
     ),
+    "trend_breaks": with_hourly(
+        """, placed AS (SELECT station_id, latitude AS lat, longitude AS lon FROM stations
+             WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND station_id IN (SELECT station_id FROM clean)),
+        pairs AS (SELECT a.station_id, b.station_id AS other,
+             pow(sin(radians(round(abs(a.lat - b.lat), 9)) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat))
+               * pow(sin(radians(round(least(abs(a.lon - b.lon), 360 - abs(a.lon - b.lon)), 9)) / 2), 2) AS far
+             FROM placed a JOIN placed b ON a.station_id <> b.station_id),
+        near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY far, other) <= 5),
+        apart AS (SELECT n.station_id, n.other, a.bucket_start, a.mean - b.mean AS d
+             FROM near n JOIN hourly a ON a.station_id = n.station_id JOIN hourly b ON b.station_id = n.other AND b.bucket_start = a.bucket_start),
+        offsets AS (SELECT station_id, bucket_start, d - median(d) OVER (PARTITION BY station_id, other) AS o FROM apart),
+        days AS (SELECT station_id, bucket_start::DATE AS day, median(o) AS o FROM offsets GROUP BY 1, 2
+             HAVING count(DISTINCT bucket_start) >= 18),
+        z AS (SELECT *, (o - avg(o) OVER s) / stddev_samp(o) OVER s AS z FROM days WINDOW s AS (PARTITION BY station_id)
+             QUALIFY stddev_samp(o) OVER s >= 1e-9),
+        splits AS (SELECT l.station_id, l.day, count(*) FILTER (e.day < l.day) AS k, count(*) FILTER (e.day >= l.day) AS j,
+             avg(e.z) FILTER (e.day < l.day) AS a, avg(e.z) FILTER (e.day >= l.day) AS b,
+             avg(e.o) FILTER (e.day >= l.day) - avg(e.o) FILTER (e.day < l.day) AS shift
+             FROM z l JOIN z e USING (station_id) GROUP BY 1, 2 HAVING k > 0),
+        strong AS (SELECT *, k * a * a + j * b * b AS t FROM splits),
+        best AS (SELECT *, max(t) OVER (PARTITION BY station_id) AS strength FROM strong)
+        SELECT station_id, k + j AS n_days, day AS break_date, shift, strength FROM best WHERE t >= strength * (1 - 1e-9)
+        QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY day) = 1"""
+    ),
+    "grain_recall": "WITH " + CLEAN_CTE + """
+        , lengths AS (SELECT unnest([0, 1, 6, 18])::INT AS length),
+        placed AS (SELECT station_id, length, ts, pos, pos // 100 AS fault, temperature AS t,
+             length > 0 AND pos >= 100 AND pos % 100 < length AND pos // 100 * 100 + length <= count(*) OVER (PARTITION BY station_id, length) AS bad
+             FROM clean, lengths),
+        faulty AS (SELECT *, date_trunc('hour', ts) AS hour, t + CASE WHEN NOT bad THEN 0 WHEN fault % 2 = 1 THEN 6 ELSE -6 END AS v FROM placed),
+        raw AS (SELECT *, CASE WHEN count(v) OVER w >= 9 AND stddev_samp(v) OVER w >= 1e-9
+               THEN abs(v - avg(v) OVER w) / stddev_samp(v) OVER w END AS z
+             FROM faulty WINDOW w AS (PARTITION BY station_id, length ORDER BY ts ROWS 17 PRECEDING)),
+        means AS (SELECT station_id, length, hour, avg(v) AS v FROM faulty GROUP BY ALL),
+        hourly AS (SELECT *, CASE WHEN count(v) OVER w >= 3 AND stddev_samp(v) OVER w >= 1e-9
+               THEN abs(v - avg(v) OVER w) / stddev_samp(v) OVER w END AS z
+             FROM means WINDOW w AS (PARTITION BY station_id, length ORDER BY hour ROWS 5 PRECEDING)),
+        alarms AS (SELECT station_id, ceil(count(*) / 100) AS n FROM hourly WHERE length = 0 GROUP BY 1),
+        plain AS (SELECT station_id, 'raw' AS grain, z FROM raw WHERE length = 0 AND z IS NOT NULL
+             UNION ALL SELECT station_id, 'hourly', z FROM hourly WHERE length = 0 AND z IS NOT NULL),
+        limits AS (SELECT station_id, grain, z AS most FROM plain JOIN alarms USING (station_id)
+             QUALIFY row_number() OVER (PARTITION BY station_id, grain ORDER BY z DESC) = n),
+        seen AS (SELECT station_id, length, fault, 'raw' AS grain, max(z) AS z FROM raw WHERE bad GROUP BY ALL
+             UNION ALL SELECT f.station_id, f.length, fault, 'hourly', max(h.z) FROM faulty f JOIN hourly h USING (station_id, length, hour)
+             WHERE bad GROUP BY ALL),
+        counts AS (SELECT station_id, grain, length, count(*) AS n_faults, count(*) FILTER (z > most + 1e-9) AS n_found
+             FROM seen LEFT JOIN limits USING (station_id, grain) GROUP BY ALL)
+        SELECT station_id, grain, length, coalesce(n_faults, 0) AS n_faults, coalesce(n_found, 0) AS n_found, n_found / n_faults AS recall
+        FROM (SELECT station_id, grain, length FROM alarms, lengths, (SELECT unnest(['raw', 'hourly']) AS grain) WHERE length > 0)
+        LEFT JOIN counts USING (station_id, grain, length)""",
     "history_rule_report": with_history_scored(RULE_REPORT_BODY),
     "stream_rolling_zscore": with_scored("SELECT station_id, ts, temperature, rate, roll_z, rollz_anom FROM votes"),
     "stream_anomaly_alerts": with_scored(
