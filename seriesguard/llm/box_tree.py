@@ -48,13 +48,22 @@ def candidate_pairs(
     points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int, closest: bool = False,
     sides: np.ndarray | None = None,
 ) -> np.ndarray:
+    """The pairs that ``search`` finds."""
+    return search(points, odd, labels, percent, closest, sides)[0]
+
+
+def search(
+    points: np.ndarray, odd: np.ndarray, labels: np.ndarray, percent: int, closest: bool = False,
+    sides: np.ndarray | None = None,
+) -> tuple[np.ndarray, bool]:
     """Pairs of rows with different labels that may reach ``percent`` % similarity.
 
     ``points`` has a row of group counts for each set, whose sum is its size, and
     ``odd`` a row of parity bits, of which two sets differ in no more than in
     members. Every pair that does reach the similarity is returned; with
     ``closest``, only the closest ones that connect the same labels, which are
-    fewer than the labels. With ``sides``, rows of one side aren't compared.
+    fewer than the labels. With ``sides``, rows of one side aren't compared. The second
+    result tells whether these are all pairs that may reach the similarity.
     """
     given, sizes = labels, points.sum(axis=1)
     if sides is None:
@@ -71,7 +80,7 @@ def candidate_pairs(
         top, least = levels[-1]
         at = np.arange(0, len(top), LEAF)
         levels.append((np.maximum.reduceat(top, at), np.minimum.reduceat(least, at)))
-    found = [np.zeros((0, 3), np.int64)]
+    found, seen = [np.zeros((0, 3), np.int64)], 0
     for leaf in range(len(starts)):
         corner, smallest = levels[0][0][leaf], levels[0][1][leaf]
         nodes = np.arange(len(levels[-1][0]))
@@ -96,6 +105,8 @@ def candidate_pairs(
             both = sizes[a] + sizes[b]
             near = (100 + percent) * differing <= (100 - percent) * both
             found.append(np.column_stack([order[a], order[b], (differing << 20) // np.maximum(both, 1)])[near])
+            seen += len(found[-1])
         if closest:
             found = [_forest(np.concatenate(found), given)]
-    return np.concatenate(found)[:, :2]
+    pairs = np.concatenate(found)[:, :2]
+    return pairs, len(pairs) == seen

@@ -24,13 +24,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesguard.llm.box_tree import candidate_pairs
+from seriesguard.llm import box_tree
 from seriesguard.llm.common import WORD, settled, table, utf8
 from seriesguard.llm.components import components
-from seriesguard.llm.shingles import U64, count_vector, mix, odd_groups, shingle_sets, signatures, similar
+from seriesguard.llm.shingles import U64, count_vector, many_odd_groups, mix, odd_groups, shingle_sets, signatures, similar
 from seriesguard.session import ship_package
 
 COUNT_GROUPS = 32
@@ -47,23 +47,25 @@ def _texts_at_once(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``docs`` (``doc_id``, ``bytes``) with the set's name ``v``, its size, signatures and counts."""
 
-    @F.arrow_udf("struct<v:long,n:long,marks:array<long>,counts:array<int>,odd:array<long>>")
+    @F.arrow_udf("struct<v:long,n:long,marks:array<long>,counts:array<int>,odd:array<long>,many:array<long>>")
     def describe(column: pa.Array) -> pa.Array:
-        names, sizes, marks, counts, odd = [], [], [], [], []
+        names, sizes, marks, counts, odd, many = [], [], [], [], [], []
         for members in _texts_at_once(column, width):
             names.append(int(mix(np.array([mix(members).sum(dtype=U64) + U64(len(members))], U64)).view(np.int64)[0]))
             sizes.append(len(members))
             marks.append(signatures(members, percent).view(np.int64))
             counts.append(count_vector(members, COUNT_GROUPS).astype(np.int32))
             odd.append(odd_groups(members))
+            many.append(many_odd_groups(members))
 
         def lists(rows: list[np.ndarray], kind: type) -> pa.Array:
             offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, kind), *rows])))
 
         return pa.StructArray.from_arrays(
-            [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), lists(marks, np.int64), lists(counts, np.int32), lists(odd, np.int64)],
-            names=["v", "n", "marks", "counts", "odd"],
+            [pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), lists(marks, np.int64), lists(counts, np.int32),
+             lists(odd, np.int64), lists(many, np.int64)],
+            names=["v", "n", "marks", "counts", "odd", "many"],
         )
 
     return docs.withColumn("set", describe("bytes"))
@@ -73,7 +75,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
     """The pairs (``a``, ``b``) of set names whose texts are alike.
 
     Counts bound the common members from above and ``odd`` the differing ones from
-    below, so few texts of unlike pairs are read. ``sets`` has ``v``, both of these and the key ``of_text`` of one of its texts.
+    below, and ``many`` does so for large sets, so few texts of unlike pairs are read. ``sets`` has ``v``, these
+    and the key ``of_text`` of one of its texts.
     """
 
     @F.arrow_udf("boolean")
@@ -84,14 +87,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         )
 
     def end(name: str) -> DataFrame:
-        return sets.select(F.col("v").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("counts", "odd", "n", "of_text")))
+        return sets.select(F.col("v").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("counts", "odd", "many", "n", "of_text")))
+
+    def differing(a: Column, b: Column) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+    def as_wide(a: str, b: str) -> Column:
+        """``a`` in no more groups than ``b``; sets of similar size have at most twice as many."""
+        half = F.greatest((F.size(a) / 2).cast("int"), F.lit(1))
+        folded = F.zip_with(F.slice(a, 1, half), F.slice(a, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(a) > F.size(b), folded).otherwise(F.col(a))
 
     common = F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    differing = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    both_large = (F.size("many_a") > 0) & (F.size("many_b") > 0)
+    differ = F.when(both_large, differing(as_wide("many_a", "many_b"), as_wide("many_b", "many_a"))).otherwise(
+        differing(F.col("odd_a"), F.col("odd_b"))
+    )
     near = settled(
         pairs.join(end("a"), "a").join(end("b"), "b")
         .where((100 + percent) * common >= percent * (F.col("n_a") + F.col("n_b")))
-        .where((100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+        .where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
         .select("a", "b", "of_text_a", "of_text_b")
     )
     wanted = settled(near.select(F.col("of_text_a").alias("of_text")).union(near.select("of_text_b")).distinct())
@@ -130,7 +145,10 @@ def _tiles(labelled: DataFrame) -> DataFrame:
 
 
 def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs of a block that may be alike and aren't in one group yet: all, or the ``closest`` that connect the groups."""
+    """Pairs (``a``, ``b``) of a block that may be alike and aren't in one group yet: all, or the ``closest`` that connect the groups.
+
+    A block of which pairs were left out has a row with its ``mark`` alone.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[tuple] = []
@@ -139,8 +157,11 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
             tiles, names, labels = (np.array([r[i] for r in rows]) for i in (3, 4, 5))
             counts, odd = np.array([r[6] for r in rows], np.int64), np.array([r[7] for r in rows]).view(np.uint64)
             one = rows[0][1] == rows[0][2]
-            found = candidate_pairs(counts, odd, labels, percent, closest, None if one else tiles)
-            return pa.RecordBatch.from_arrays([pa.array(names[found[:, i]], pa.int64()) for i in (0, 1)], ["a", "b"])
+            found, whole = box_tree.search(counts, odd, labels, percent, closest, None if one else tiles)
+            ends = [names[found[:, i]].tolist() for i in (0, 1)]
+            more = [] if whole else [rows[0][0]]
+            columns = [ends[0] + [None] * len(more), ends[1] + [None] * len(more), [None] * len(found) + more]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "mark"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -155,8 +176,19 @@ def _unconnected(blocks: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     keys = ["mark", "low", "high"]
     rows = _tiles(labelled).join(sets.select("v", "counts", "odd"), "v")
     in_tiles = rows.select(*keys, "tile", "v", "component", "counts", "odd").repartition(*keys).sortWithinPartitions(*keys)
-    found = in_tiles.mapInArrow(search, "a long, b long")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = in_tiles.mapInArrow(search, "a long, b long, mark long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "mark").distinct()
+
+
+def _one_of_each_set(described: DataFrame) -> DataFrame:
+    """``v`` and ``marks`` of each set, from its document of smallest id. The signatures aren't shuffled unless very many sets recur."""
+    recurring = settled(
+        described.groupBy("v").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("kept")).where("copies > 1").select("v", "kept")
+    )
+    if recurring.count() <= BROADCAST_KEYS:
+        recurring = F.broadcast(recurring)
+    rows = described.select("v", "doc_id", "marks").join(recurring.withColumn("recurs", F.lit(True)), "v", "left")
+    return rows.where(F.col("recurs").isNull() | F.col("doc_id").eqNullSafe(F.col("kept"))).select("v", "marks")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -174,12 +206,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     bytes_of = docs.select(docs["doc_id"].alias("doc_id"), utf8(docs["text"]).alias("bytes"))
     keyed = bytes_of.withColumn("of_text", F.xxhash64("bytes"))
     described = settled(_described(keyed, width, percent).select("doc_id", "of_text", "set.*"))
+    with_words = described.where("n > 0")
     sets = settled(
-        described.where("n > 0").groupBy("v")
-        .agg(F.min(F.struct("of_text", "n", "counts", "odd", "marks")).alias("first"))
-        .select("v", "first.*")
+        with_words.groupBy("v").agg(F.min(F.struct("of_text", "n", "counts", "odd", "many")).alias("first")).select("v", "first.*")
     )
-    marks = sets.select("v", F.explode("marks").alias("mark"))
+    marks = _one_of_each_set(with_words).select("v", F.explode("marks").alias("mark"))
     block = Window.partitionBy("mark")
     ends = marks.withColumn("first", F.min("v").over(block)).withColumn("last", F.max("v").over(block))
     blocks = settled(ends.where("first <> last").select("mark", "v", "first"))
@@ -187,12 +218,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     texts = keyed.select("of_text", "bytes")
     links = settled(_verified(stars, sets, texts, width, percent))
     groups = components(links)
+    blocks = blocks.select("mark", "v")
     for closest in (True, False):
-        pairs = _unconnected(blocks.select("mark", "v"), groups, sets, percent, closest)
-        more = settled(_verified(pairs, sets, texts, width, percent))
+        found = settled(_unconnected(blocks, groups, sets, percent, closest))
+        more = settled(_verified(found.where("mark IS NULL").select("a", "b"), sets, texts, width, percent))
         if not more.isEmpty():
             links = links.union(more)
             groups = components(links)
+        unfinished = found.where("mark IS NOT NULL").select("mark").distinct()
+        if unfinished.isEmpty():
+            break
+        blocks = blocks.join(unfinished, "mark", "left_semi")
     named = described.join(groups, "v", "left").withColumn("component", F.coalesce("component", "v"))
     least = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component", "left").select(

@@ -143,6 +143,16 @@ def odd_groups(members: np.ndarray, groups: int = 2048) -> np.ndarray:
     return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
+def many_odd_groups(members: np.ndarray, least: int = 2048) -> np.ndarray:
+    """``odd_groups`` in as many groups, a power of two, as a set of more than ``least`` members needs; else nothing.
+
+    In fewer groups, the differences of two large sets cancel out. The exclusive or of both halves is
+    what half as many groups give, so sets of different sizes can be compared.
+    """
+    n = len(members)
+    return odd_groups(members, 1 << n.bit_length()) if n > least else np.zeros(0, np.int64)
+
+
 def count_vector(members: np.ndarray, groups: int) -> np.ndarray:
     """How many members fall into each of ``groups`` groups."""
     return np.bincount((members % U64(groups)).astype(np.int64), minlength=groups)

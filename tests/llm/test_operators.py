@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from seriesguard.llm import bpe, likelihood, main_text, mixing, near_copies, near_vectors, quality, sharding, top_products
 from seriesguard.llm import toxicity
-from seriesguard.llm.box_tree import candidate_pairs
+from seriesguard.llm.box_tree import candidate_pairs, search
 from seriesguard.llm.recurrent import Recurrent
-from seriesguard.llm.shingles import signatures, similar
+from seriesguard.llm.shingles import many_odd_groups, signatures, similar
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size int, score string"
 
@@ -112,6 +112,24 @@ def test_tree_keeps_every_possible_pair():
     few = candidate_pairs(points, odd, labels, 80, closest=True).tolist()
     assert {frozenset(p) for p in few} <= found and len(few) < len(set(labels.tolist()))
     assert grouped(few) == grouped(map(tuple, found))
+    assert search(points, odd, labels, 80)[1] and not search(points, odd, labels, 80, closest=True)[1]
+
+
+def test_parities_of_large_sets_compare_across_sizes():
+    rng = np.random.default_rng(3)
+    members = np.unique(rng.integers(0, 2**64, 4200, np.uint64))
+    large, small = many_odd_groups(members), many_odd_groups(members[:4000])
+    assert len(large) == 2 * len(small) == 128 and len(many_odd_groups(members[:2048])) == 0
+    assert np.bitwise_count(large[:64] ^ large[64:] ^ small).sum() <= 200
+
+
+def test_long_near_copies_link_and_long_texts_with_a_common_passage_do_not(spark):
+    rng = np.random.default_rng(12)
+    base, other = prose(rng, 4090), prose(rng, 4000)
+    passage = " ".join(base.split()[:400])
+    rows = [(1, base, "a"), (2, base + " " + prose(rng, 30), "a"), (3, passage + " " + other, "a"), (4, passage, "a")]
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(documents(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
 def test_large_blocks_are_searched_in_tiles(spark, monkeypatch):
