@@ -112,7 +112,10 @@ def test_tree_keeps_every_possible_pair():
     few = candidate_pairs(points, odd, labels, 80, closest=True).tolist()
     assert {frozenset(p) for p in few} <= found and len(few) < len(set(labels.tolist()))
     assert grouped(few) == grouped(map(tuple, found))
-    assert search(points, odd, labels, 80)[1] and not search(points, odd, labels, 80, closest=True)[1]
+    assert search(points, odd, labels, 80)[1]
+    assert search(points, odd, labels, 80, closest=True)[1] == (len(few) == len(found))
+    dense = search(np.full((40, 8), 9), np.zeros((40, 1), np.uint64), np.arange(40), 80, closest=True)
+    assert len(dense[0]) == 39 and not dense[1]
 
 
 def test_parities_of_large_sets_compare_across_sizes():
@@ -120,7 +123,7 @@ def test_parities_of_large_sets_compare_across_sizes():
     members = np.unique(rng.integers(0, 2**64, 4200, np.uint64))
     large, small = many_odd_groups(members), many_odd_groups(members[:4000])
     assert len(large) == 2 * len(small) == 128 and len(many_odd_groups(members[:2048])) == 0
-    assert np.bitwise_count(large[:64] ^ large[64:] ^ small).sum() <= 200
+    assert np.bitwise_count((large[:64] ^ large[64:] ^ small).view(np.uint64)).sum() <= 200
 
 
 def test_long_near_copies_link_and_long_texts_with_a_common_passage_do_not(spark):
