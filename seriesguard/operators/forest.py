@@ -4,10 +4,10 @@ Spark has no isolation forest, so the three steps are split between Spark
 and small pandas functions:
 
 * Sampling. For every tree, a seeded generator draws ``psi = min(max_samples, n)``
-  distinct positions of the series, which are joined to the rows at those
-  positions. Trees are drawn independently of each other.
-* Fitting (``groupBy(series).applyInPandas``). One call grows all trees of a
-  series from their ``n_trees * max_samples`` rows at most.
+  distinct positions of the series. Trees are drawn independently of each other, so they
+  share rows, and each row is passed on once however many trees it is in.
+* Fitting (``groupBy(series).applyInPandas``). One call deals a series' rows, at most
+  ``2 * n_trees * max_samples``, to its trees and grows them.
 * Scoring (``cogroup``). Rows are grouped by (series, position chunk) and
   meet a copy of their series' forest, so a very long series is scored by
   many tasks; the forest is copied once per chunk, not per row.
@@ -35,7 +35,7 @@ from seriesguard.spec import DEFAULTS, KEY, POS, VALUE
 EULER_GAMMA = 0.5772156649
 N_TREES = 100
 MAX_SAMPLES = 256
-SCORE_CHUNK_ROWS = 1 << 20
+SCORE_CHUNK_ROWS = 1 << 17
 SCORE_BINS = 1 << 14
 FEATURES = ("f_temperature", "f_rate")
 
@@ -93,20 +93,16 @@ def grow_forest(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict
     feature = np.full((n_trees, n_nodes), -1, dtype=np.int32)
     threshold = np.zeros((n_trees, n_nodes))
     leaf_h = np.full((n_trees, n_nodes), np.nan)
-    tree_of = np.repeat(np.arange(n_trees), n_rows)
     rows = x.reshape(n_trees * n_rows, n_feat)
-    node = np.zeros(n_trees * n_rows, dtype=np.int64)
-    live = np.ones(n_trees * n_rows, dtype=bool)
+    key = np.repeat(np.arange(n_trees) * n_nodes, n_rows)
     for depth in range(max_depth + 1):
-        if not live.any():
+        if not len(key):
             break
-        key = tree_of[live] * n_nodes + node[live]
-        keys, inverse, counts = np.unique(key, return_inverse=True, return_counts=True)
-        vals = rows[live]
-        lo = np.full((len(keys), n_feat), np.inf)
-        hi = np.full((len(keys), n_feat), -np.inf)
-        np.minimum.at(lo, inverse, vals)
-        np.maximum.at(hi, inverse, vals)
+        order = np.argsort(key, kind="stable")
+        key, rows = key[order], rows[order]
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        keys, counts = key[first], np.diff(first, append=len(key))
+        lo, hi = np.minimum.reduceat(rows, first), np.maximum.reduceat(rows, first)
         varies = hi > lo
         n_varies = varies.sum(axis=1)
         split = (counts > 1) & (n_varies > 0) & (depth < max_depth)
@@ -123,12 +119,11 @@ def grow_forest(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict
         cut = np.where(cut >= hi_f, lo_f, cut)
         feature[t_k[split], n_k[split]] = f[split]
         threshold[t_k[split], n_k[split]] = cut[split]
-        live_idx = np.flatnonzero(live)
-        moves = split[inverse]
-        goes_left = vals[np.arange(len(vals)), f[inverse]] <= cut[inverse]
-        child = np.where(goes_left, 2 * node[live] + 1, 2 * node[live] + 2)
-        node[live_idx[moves]] = child[moves]
-        live[live_idx[~moves]] = False
+        of_row = np.repeat(np.arange(len(keys)), counts)
+        moves = split[of_row]
+        key, rows, of_row = key[moves], rows[moves], of_row[moves]
+        goes_right = rows[np.arange(len(rows)), f[of_row]] > cut[of_row]
+        key += key % n_nodes + 1 + goes_right
     idx = np.arange(n_nodes)
     inner = feature >= 0
     left = np.where(inner, 2 * idx + 1, -1).astype(np.int32)
@@ -140,26 +135,11 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
-def _fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    key = pdf[KEY].iloc[0]
-    psi = int(pdf["_psi"].iloc[0])
-    pdf = pdf.sort_values(["_tree", POS])
-    trees = pdf["_tree"].drop_duplicates().to_numpy()
-    x = pdf[list(FEATURES)].to_numpy(dtype=float).reshape(len(trees), psi, len(FEATURES))
-    rng = np.random.default_rng([int(pdf["_seed"].iloc[0]), 1])
-    grown = grow_forest(x, rng, depth_limit(psi))
-    return pd.DataFrame(
-        {
-            KEY: key,
-            "tree": trees.astype("int32"),
-            "psi": psi,
-            "feature": list(grown["feature"]),
-            "threshold": list(grown["threshold"]),
-            "left": list(grown["left"]),
-            "right": list(grown["right"]),
-            "leaf_h": list(grown["leaf_h"]),
-        }
-    )
+def draw_positions(n: int, seed: int, n_trees: int, max_samples: int) -> np.ndarray:
+    """The positions that each tree is trained on, in ascending order: trees x psi."""
+    rng = np.random.default_rng(seed)
+    psi = min(max_samples, n)
+    return np.sort([rng.choice(n, psi, replace=False, shuffle=False) for _ in range(n_trees)], axis=1)
 
 
 SPREAD = "_spread"
@@ -175,34 +155,60 @@ def spread(df: DataFrame, *cols) -> DataFrame:
     this layout already satisfies.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn(SPREAD, F.xxhash64(*cols)).repartition(n, SPREAD)
+    return df.withColumn(SPREAD, F.xxhash64(*cols)).repartition(n, SPREAD, *cols)
 
 
-def tree_rows(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
-              seed: int = DEFAULTS.seed) -> DataFrame:
-    """The training rows of every tree: (series, ``_tree``, ``pos``) with the features.
+def own_seed(seed: int, keys=KEY):
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest"), F.col(keys)), 1)
+
+
+def sampled_rows(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+                 seed: int = DEFAULTS.seed) -> DataFrame:
+    """The rows that the trees of each series are trained on, each once and dealt by series, with its ``_seed``.
 
-    ``features`` has every position of a series from 0 on once.
+    ``features`` has every position of a series from 0 on once. The first ``n_trees * max_samples``
+    rows of a series come as they are; of those behind, only the drawn ones and the last, which tells the size.
     """
-    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("forest"), F.col(keys)), 1)
-    sizes = features.groupBy(keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_seed", own_seed)
+    most = n_trees * max_samples
+    rows = features.select(keys, POS, *FEATURES)
+    behind = rows.where(F.col(POS) >= most)
 
     def draw(batches):
         for batch in batches:
             for key, n, series_seed in batch.itertuples(index=False):
-                rng = np.random.default_rng(series_seed)
-                psi = min(max_samples, n)
-                drawn = [rng.choice(n, psi, replace=False, shuffle=False) for _ in range(n_trees)]
-                yield pd.DataFrame(
-                    {keys: key, POS: np.concatenate(drawn), "_tree": np.repeat(np.arange(n_trees), psi),
-                     "_psi": psi, "_seed": series_seed}
-                )
+                drawn = draw_positions(n, series_seed, n_trees, max_samples)
+                yield pd.DataFrame({keys: key, POS: np.unique(np.append(drawn[drawn >= most], n - 1))})
 
     kind = features.schema[keys].dataType.simpleString()
-    drawn = spread(sizes, keys).select(keys, "_n", "_seed").mapInPandas(
-        draw, f"{keys} {kind}, {POS} long, _tree int, _psi int, _seed long"
-    )
-    return drawn.join(features.select(keys, POS, *FEATURES), on=[keys, POS])
+    sizes = spread(behind.groupBy(keys).agg((F.max(POS) + 1).alias("_n")), keys)
+    drawn = sizes.select(keys, "_n", own_seed(seed, keys)).mapInPandas(draw, f"{keys} {kind}, {POS} long")
+    # Spark takes the drawn positions for as few as the series, and would broadcast them.
+    needed = rows.where(F.col(POS) < most).unionByName(behind.join(drawn.hint("merge"), on=[keys, POS]))
+    return spread(needed, keys).withColumn("_seed", own_seed(seed, keys))
+
+
+def _deal(pdf: pd.DataFrame, n_trees: int, max_samples: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (trees x psi) and features (trees x psi x features) of the trees of one series."""
+    pdf = pdf.sort_values(POS)
+    pos = pdf[POS].to_numpy()
+    drawn = draw_positions(int(pos[-1]) + 1, int(pdf["_seed"].iloc[0]), n_trees, max_samples)
+    return drawn, pdf[list(FEATURES)].to_numpy(dtype=float)[np.searchsorted(pos, drawn)]
+
+
+def tree_rows(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+              seed: int = DEFAULTS.seed) -> DataFrame:
+    """The training rows of every tree, to look into a fit: (series, ``_tree``, ``pos``) with the features."""
+    ship_package(features.sparkSession)
+
+    def listed(pdf: pd.DataFrame) -> pd.DataFrame:
+        drawn, x = _deal(pdf, n_trees, max_samples)
+        columns = {name: x[:, :, i].ravel() for i, name in enumerate(FEATURES)}
+        trees = np.repeat(np.arange(n_trees), drawn.shape[1])
+        return pd.DataFrame({keys: pdf[keys].iloc[0], "_tree": trees, POS: drawn.ravel(), **columns})
+
+    kind = features.schema[keys].dataType.simpleString()
+    schema = f"{keys} {kind}, _tree int, {POS} long, " + ", ".join(f"{name} double" for name in FEATURES)
+    return sampled_rows(features, keys, n_trees, max_samples, seed).groupBy(SPREAD, keys).applyInPandas(listed, schema)
 
 
 def fit_forest(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
@@ -210,11 +216,16 @@ def fit_forest(features: DataFrame, keys=KEY, n_trees: int = N_TREES, max_sample
     """One row per (series, tree) holding the tree as node arrays: split
     feature (-1 at a leaf), cut, children, and the path length at leaves."""
     ship_package(features.sparkSession)
-    return (
-        spread(tree_rows(features, keys, n_trees, max_samples, seed), keys)
-        .groupBy(SPREAD, keys)
-        .applyInPandas(_fit_series, FOREST_SCHEMA)
-    )
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        drawn, x = _deal(pdf, n_trees, max_samples)
+        psi = drawn.shape[1]
+        grown = grow_forest(x, np.random.default_rng([int(pdf["_seed"].iloc[0]), 1]), depth_limit(psi))
+        nodes = {name: list(arrays) for name, arrays in grown.items()}
+        return pd.DataFrame({keys: pdf[keys].iloc[0], "tree": np.arange(n_trees, dtype="int32"), "psi": psi, **nodes})
+
+    rows = sampled_rows(features, keys, n_trees, max_samples, seed)
+    return rows.groupBy(SPREAD, keys).applyInPandas(fit, FOREST_SCHEMA)
 
 
 def _path_lengths(x: np.ndarray, tree) -> np.ndarray:
@@ -263,19 +274,20 @@ def path_sums(x: np.ndarray, feat: np.ndarray, cut: np.ndarray, value: np.ndarra
     """Sum over trees of the path length of every row of ``x`` (rows in
     blocks, all trees at once, on flat node arrays)."""
     n_trees, n_nodes = feat.shape
-    feat_f, cut_f, value_f = feat.ravel(), cut.ravel(), value.ravel()
-    offset = (np.arange(n_trees) * n_nodes)[:, None]
+    is_second, cut_f, value_f = feat.ravel().astype(bool), cut.ravel(), value.ravel()
+    root = (np.arange(n_trees, dtype=np.intp) * n_nodes)[:, None]
     out = np.empty(len(x))
     for start in range(0, len(x), block):
-        xb = x[start:start + block]
-        first = np.broadcast_to(xb[:, 0], (n_trees, len(xb)))
-        second = np.broadcast_to(xb[:, 1], (n_trees, len(xb)))
-        node = np.zeros((n_trees, len(xb)), dtype=np.int64)
+        first, second = np.ascontiguousarray(x[start:start + block].T)
+        at = np.repeat(root, len(first), axis=1)
         for _ in range(depth):
-            idx = node + offset
-            v = np.where(feat_f[idx] == 0, first, second)
-            node = 2 * node + 1 + (v > cut_f[idx])
-        out[start:start + block] = value_f[node + offset].sum(axis=0)
+            v = np.where(is_second.take(at), second, first)
+            right = v > cut_f.take(at)
+            # The left child of node i is 2i+1, counted from the tree's root.
+            at *= 2
+            at += right
+            at -= root - 1
+        out[start:start + block] = value_f.take(at).sum(axis=0)
     return out
 
 
@@ -305,7 +317,7 @@ def score_forest(rows: DataFrame, forest: DataFrame, keys=KEY, pos: str = POS,
         (F.floor(F.max(pos) / F.lit(chunk_rows)) + 1).cast("long").alias("_n_salts")
     )
     copies = forest.join(n_salts, on=keys, how="inner").select(
-        *forest.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_salts") - 1)).alias("_salt")
+        keys, "psi", "feature", "threshold", "leaf_h", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n_salts") - 1)).alias("_salt")
     )
     out_schema = T.StructType(
         [f for f in salted.schema.fields if f.name != "_salt"] + [T.StructField("iso_score", T.DoubleType())]

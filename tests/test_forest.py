@@ -70,6 +70,20 @@ def test_each_tree_draws_its_own_distinct_rows(spark):
     assert all(len(set(s)) == len(s) == 256 for s in samples)
 
 
+def test_rows_reach_the_fit_once_however_many_trees_share_them(spark):
+    values = [float(i) for i in range(100)]
+    feats = forest.forest_features(series(spark, values).withColumn("rate", F.col("temperature") * 2))
+    whole = forest.sampled_rows(feats, n_trees=50, max_samples=64)
+    assert sorted(r.pos for r in whole.collect()) == list(range(100))
+    # Trees of a series longer than all samples together get rows from all of it.
+    few = {"n_trees": 4, "max_samples": 8}
+    passed = [r.pos for r in forest.sampled_rows(feats, **few).collect()]
+    assert len(passed) == len(set(passed)) <= 2 * 4 * 8 + 1
+    rows = forest.tree_rows(feats, **few).collect()
+    assert len({(r._tree, r.pos) for r in rows}) == 32 and max(r.pos for r in rows) >= 32
+    assert all(r.f_temperature == r.pos and r.f_rate == 2 * r.pos for r in rows)
+
+
 def test_cut_is_the_interpolated_quantile(spark):
     rng = np.random.default_rng(4)
     groups = {"one": [0.5], "two": [0.25, 0.75], "same": [0.4] * 60, "ties": [0.1] * 50 + [0.9] * 2,
