@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import groupby
 
 import pytest
 from conftest import series
@@ -126,3 +127,12 @@ def test_replaced_values_lie_on_a_line_between_good_ones(spark, chunk_rows):
     assert got == pytest.approx([10, 10, 12, 14, 16, 18, 20, 22, 60, 60])
     (none,) = repair_series(series(spark, [-999.9]).withColumn("votes", F.lit(0))).collect()
     assert none.replaced and none.repaired is None
+
+
+def test_short_runs_across_chunk_borders_are_whole(spark):
+    values = [float(v) for v in (1, 1, 2, 3, 3, 3, 3, 4, 5, 5, 6, 7, 7, 8, 9, 9)]
+    for min_rows in (1, 2, 3):
+        expected = sorted((v, n) for v, n in ((v, len(list(g))) for v, g in groupby(values)) if n >= min_rows)
+        for chunk_rows in (2, 3, 5, 100):
+            runs = equal_runs(series(spark, values), "temperature", min_rows, chunk_rows=chunk_rows).collect()
+            assert sorted((r.temperature, r.n_rows) for r in runs) == expected, (min_rows, chunk_rows)
