@@ -122,6 +122,17 @@ def test_endpoint_source_reads_one_pull_per_station(spark, tmp_path):
     assert [(r.station_id, r.fetch_id, r.pos) for r in rows] == [("S1", 10, 0)]
 
 
+def test_many_stations_share_partitions():
+    from seriesguard.sources.endpoint_source import EndpointReader
+
+    ids = [f"S{i}" for i in range(1000)]
+    parts = EndpointReader({"url": "file:/nowhere", "stations": json.dumps(ids), "first_fetch_id": "5"}).partitions()
+    assert len(parts) == 125
+    assert [s for p in parts for s in p.stations] == ids and [p.first for p in parts] == [*range(0, 1000, 8)]
+    reader = EndpointReader({"url": "file:/nowhere", "stations": json.dumps(ids), "first_fetch_id": "5"})
+    assert [row[:2] for row in reader.read(parts[1])] == [(i + 5, f"S{i}") for i in range(8, 16)]
+
+
 def test_endpoint_source_needs_stations(spark):
     from seriesguard.sources.endpoint_source import read_endpoint
 
