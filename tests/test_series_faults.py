@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -15,7 +16,7 @@ from seriesguard.operators.cleaning import number_series
 from seriesguard.operators.gaps import history_gaps, reading_intervals
 from seriesguard.operators.neighbours import nearest_stations, neighbour_check, placed_stations
 from seriesguard.operators.repair import repair_series
-from seriesguard.operators.series import equal_runs
+from seriesguard.operators.series import equal_runs, nearest_rows
 from seriesguard.operators.stats import exact_quantile
 
 
@@ -136,3 +137,9 @@ def test_short_runs_across_chunk_borders_are_whole(spark):
         for chunk_rows in (2, 3, 5, 100):
             runs = equal_runs(series(spark, values), "temperature", min_rows, chunk_rows=chunk_rows).collect()
             assert sorted((r.temperature, r.n_rows) for r in runs) == expected, (min_rows, chunk_rows)
+
+
+def test_no_window_reaches_ahead_over_the_readings(spark):
+    rows = spark.createDataFrame([("a", 0, 1.0)], "station_id string, pos long, v double")
+    text = nearest_rows(rows, F.col("v") > 0, F.struct("v"))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in text and not re.search(r"pos#\w+ ASC NULLS FIRST, specifiedwindowframe\(RowFrame, currentrow\S+ unboundedfollowing", text)
