@@ -2,8 +2,8 @@
 
 One trailing-window pass gives the step and the rolling statistics, one
 grouped aggregate gives every per-series statistic, and a single join on the
-series key brings them back. Adaptive execution broadcasts the statistics
-when the number of series is small and splits a skewed series otherwise.
+series key brings them back. The statistics are broadcast, so the readings
+aren't shuffled for them.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def flag_readings(rolled: DataFrame, stats: DataFrame, params: Params = DEFAULTS
     """Add the statistics of the row's series, both z-scores, the four rule flags and their votes."""
     p, v = params, F.col(value)
     return (
-        rolled.join(stats, on=keys, how="left")
+        rolled.join(F.broadcast(stats), on=keys, how="left")  # one row for each series
         .withColumn("global_z", safe_ratio(v - F.col("mean"), "std", p.flat_std))
         .withColumn("roll_z", rolling_z(value, p.flat_std))
         .withColumn("globalz_anom", exceeds("global_z", p.global_k))
