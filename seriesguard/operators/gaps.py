@@ -32,7 +32,7 @@ def history_gaps(intervals: DataFrame, keys=KEY) -> DataFrame:
     usual = exact_quantile(intervals, "gap_us", 0.5, keys, "interval_us")
     missing = F.floor(F.col("gap_us") / F.col("interval_us") + 0.5) - 1
     return (
-        intervals.join(usual, on=keys)
+        intervals.join(F.broadcast(usual), on=keys)
         .where(F.col("gap_us") > F.lit(HOLE) * F.col("interval_us"))
         .select(keys, "after_ts", "before_ts", "gap_us", "interval_us", missing.cast("bigint").alias("n_missing"))
     )
