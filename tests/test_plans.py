@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 from seriesguard.operators import cleaning, detectors
+from seriesguard.operators.stats import series_statistics
 from seriesguard.plans import detection
-from seriesguard.plans.scoring import score_series
+from seriesguard.plans.scoring import flag_readings, score_series
+from seriesguard.session import TASK_SIZE_CONF, bound_tasks
+from seriesguard.spec import VALUE
 
 
 def plan_text(df) -> str:
@@ -40,3 +43,22 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
     assert schemas and all("humidity" not in s and "line_no" in s for s in schemas), schemas
     assert "FileScan" in text
+
+
+def test_readings_stay_in_place_for_the_statistics_of_their_series(spark, small_tables):
+    rolled = detection.materialize(detectors.rolling_stats(cleaning.clean_readings(spark.read.parquet(f"{small_tables}/readings.parquet")), with_rate=True))
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.read.parquet(*rolled.inputFiles())
+    text = plan_text(flag_readings(rows, series_statistics(rows, VALUE)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_tasks_are_bounded_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.unset(TASK_SIZE_CONF)
+    bound_tasks(session)
+    assert session.conf.get(TASK_SIZE_CONF) == "16m"
+    session.conf.set(TASK_SIZE_CONF, "32m")
+    bound_tasks(session)
+    assert session.conf.get(TASK_SIZE_CONF) == "32m"
