@@ -18,6 +18,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,8 @@ SPLIT = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 # Where cutting before a space could change how white space is split.
-UNSAFE = re.compile(r"\s (?:\s|\Z)")
+# It begins with the space, as a plain character is found faster than any white space.
+UNSAFE = re.compile(r" (?=\s|\Z)(?<=\s )")
 
 
 def byte_letters() -> dict[str, int]:
@@ -158,8 +160,12 @@ def pieces(text: str) -> list[str]:
     """The text cut before single spaces where that changes no token."""
     if UNSAFE.search(text):
         return SPLIT.findall(text)
-    first, *rest = text.split(" ")
-    return ([first] if first else []) + [" " + w for w in rest]
+    if "\0" in text:
+        first, *rest = text.split(" ")
+        cut = [first, *(" " + w for w in rest)]
+    else:
+        cut = text.replace(" ", "\0 ").split("\0")
+    return cut if cut[0] else cut[1:]
 
 
 class Encoder(dict):
@@ -201,7 +207,7 @@ class Encoder(dict):
             self.clear()
             self.words.clear()
         cut = [self.cut(t.decode("utf-8", "replace")) for t in texts]
-        self.learn(list({w for pieces in cut for w in pieces if w not in self}))
+        self.learn([w for w in set(chain.from_iterable(cut)) if w not in self])
         return [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
 
 
