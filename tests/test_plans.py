@@ -8,7 +8,7 @@ from seriesguard.operators import cleaning, detectors
 from seriesguard.operators.stats import series_statistics
 from seriesguard.plans import detection
 from seriesguard.plans.scoring import flag_readings, score_series
-from seriesguard.session import TASK_SIZE_CONF, bound_tasks
+from seriesguard.session import READ_SIZE_CONF, TASK_SIZE_CONF, bound_tasks
 from seriesguard.spec import VALUE
 
 
@@ -62,3 +62,13 @@ def test_tasks_are_bounded_unless_the_session_says_otherwise(spark):
     session.conf.set(TASK_SIZE_CONF, "32m")
     bound_tasks(session)
     assert session.conf.get(TASK_SIZE_CONF) == "32m"
+
+
+def test_reading_tasks_are_bounded_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.unset(READ_SIZE_CONF)
+    bound_tasks(session)
+    assert session.conf.get(READ_SIZE_CONF) == "16m"
+    session.conf.set(READ_SIZE_CONF, "32m")
+    bound_tasks(session)
+    assert session.conf.get(READ_SIZE_CONF) == "32m"
