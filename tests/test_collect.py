@@ -78,6 +78,17 @@ def test_append_rerun_adds_nothing(spark, pulls):
     assert files.read_history(spark, location).count() == 2
 
 
+def test_history_has_one_file_for_each_short_date(spark):
+    location = new_location(spark, "history-test")
+    at = F.timestamp_seconds(F.lit(1_709_287_200) + F.col("id") * 3600)
+    values = [F.lit(1.0).alias(c) for c in collect.HISTORY_COLUMNS[2:]]
+    rows = spark.range(0, 240, 1, 6).select(F.lit("S1").alias("station_id"), at.alias("ts"), *values).repartition(6)
+    files.write_history(rows, location)
+    stored = spark.read.parquet(location)
+    assert stored.count() == 240
+    assert len(stored.inputFiles()) == stored.select("date").distinct().count() == 11
+
+
 def test_object_store_needs_bucket_and_location(spark):
     with pytest.raises(ValueError, match="bucket"):
         files.read_object_store(spark, "", "history/readings.csv")
